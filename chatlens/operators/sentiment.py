@@ -149,23 +149,33 @@ def score(
             "left",
         )
 
-    v = F.coalesce(F.col("_v0"), F.lit(0.0))
+    # Each rule reads the previous step's column, so every step stays a small expression.
     is_caps = (F.col("_tok") == F.upper("_tok")) & (F.col("_tok") != F.lower("_tok"))
-    v = F.when(F.col("_caps_mode") & is_caps & (v != 0), v + F.signum(v) * CAPS_BOOST).otherwise(v)
+    v = F.coalesce(F.col("_v0"), F.lit(0.0))
+    step = joined.select(
+        "*", F.when(F.col("_caps_mode") & is_caps & (v != 0), v + F.signum(v) * CAPS_BOOST).otherwise(v).alias("_va")
+    )
+    prev = "_va"
     for d, decay in zip((1, 2, 3), BOOSTER_DECAY):
-        v = (
+        v = F.col(prev)
+        nxt = f"_va{d}"
+        step = step.select(
+            "*",
             F.when(v == 0, v)
             .when(F.col(f"_b{d}").isNotNull(), v + F.signum(v) * F.col(f"_b{d}") * decay)
             .when(F.coalesce(F.col(f"_n{d}"), F.lit(False)), v * NEGATION)
             .otherwise(v)
+            .alias(nxt),
         )
+        prev = nxt
+    v = F.col(prev)
     but_index = F.col("_but") - 1
     v = (
         F.when((F.col("_but") > 0) & (F.col("_pos") < but_index), v * BUT_BEFORE)
         .when((F.col("_but") > 0) & (F.col("_pos") > but_index), v * BUT_AFTER)
         .otherwise(v)
     )
-    valued = joined.select(*keys, *carry, "_text", "_p", "_tok", v.alias("_v"))
+    valued = step.select(*keys, *carry, "_text", "_p", "_tok", v.alias("_v"))
 
     agg = valued.groupBy(*keys, *carry).agg(
         F.max(F.col("_text").isNotNull()).alias("_has_text"),
@@ -176,24 +186,31 @@ def score(
         F.count(F.when((F.col("_v") == 0) & F.col("_tok").isNotNull(), 1)).alias("_zz"),
     )
     s0 = F.coalesce("_s", F.lit(0.0))
-    s = s0 + F.signum(s0) * F.col("_p")
     pp0 = F.coalesce("_pp", F.lit(0.0))
     nn0 = F.coalesce("_nn", F.lit(0.0))
-    pp = F.when(pp0 > nn0, pp0 + F.col("_p")).otherwise(pp0)
-    nn = F.when(nn0 > pp0, nn0 + F.col("_p")).otherwise(nn0)
-    total = pp + nn + F.col("_zz")
+    sums = agg.select(
+        *keys,
+        *carry,
+        "_has_text",
+        (s0 + F.signum(s0) * F.col("_p")).alias("_s"),
+        F.when(pp0 > nn0, pp0 + F.col("_p")).otherwise(pp0).alias("_pp"),
+        F.when(nn0 > pp0, nn0 + F.col("_p")).otherwise(nn0).alias("_nn"),
+        F.col("_zz").cast("double").alias("_zz"),
+    )
+    sums = sums.select("*", (F.col("_pp") + F.col("_nn") + F.col("_zz")).alias("_total"))
     has_text = F.col("_has_text")
+    total = F.col("_total")
 
-    def share(x: Column) -> Column:
-        return F.when(has_text, F.when(total > 0, x / total).otherwise(F.lit(0.0)))
+    def share(x: str) -> Column:
+        return F.when(has_text, F.when(total > 0, F.col(x) / total).otherwise(F.lit(0.0)))
 
-    return agg.select(
+    return sums.select(
         *keys,
         *carry,
-        F.when(has_text, s / F.sqrt(s * s + ALPHA)).alias("compound"),
-        share(nn).alias("negative"),
-        share(F.col("_zz").cast("double")).alias("neutral"),
-        share(pp).alias("positive"),
+        F.when(has_text, F.col("_s") / F.sqrt(F.col("_s") * F.col("_s") + ALPHA)).alias("compound"),
+        share("_nn").alias("negative"),
+        share("_zz").alias("neutral"),
+        share("_pp").alias("positive"),
     )
 
 
