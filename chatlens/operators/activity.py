@@ -20,22 +20,22 @@ from chatlens.operators import sentiment
 from chatlens.operators.catalog import distinct_videos
 
 FIELDS = {
-    "_id": F.col("_id"),
-    "content_id": F.col("content_id"),
-    "channel_id": F.col("channel_id"),
-    "created_at": F.col("created_at"),
-    "state": F.col("state"),
-    "user_id": F.col("commenter._id"),
-    "user_name": F.col("commenter.name"),
-    "body": F.col("message.body"),
-    "badges": F.col("message.user_badges"),
+    "_id": "_id",
+    "content_id": "content_id",
+    "channel_id": "channel_id",
+    "created_at": "created_at",
+    "state": "state",
+    "user_id": "commenter._id",
+    "user_name": "commenter.name",
+    "body": "message.body",
+    "badges": "message.user_badges",
 }
 
 
 def comments_once(comments: DataFrame, *fields: str) -> DataFrame:
     """``_id`` and the named fields of every comment, repeated rows once."""
     names = ["_id"] + [f for f in fields if f != "_id"]
-    return comments.select(*[FIELDS[f].alias(f) for f in names]).distinct()
+    return comments.select(*[F.col(FIELDS[f]).alias(f) for f in names]).distinct()
 
 
 def with_channel(df: DataFrame, videos: DataFrame, *cols: str) -> DataFrame:
