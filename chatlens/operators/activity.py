@@ -415,3 +415,21 @@ def moderation_labels(comments: DataFrame) -> DataFrame:
     """Comments with a body: ``_id, body, label`` (1 when moderators deleted it)."""
     c = comments_once(comments, "state", "body").where(F.col("body").isNotNull())
     return c.select("_id", "body", (F.col("state") == "deleted").cast("int").alias("label"))
+
+
+def sentiment_windows(comments: DataFrame, words: DataFrame, size: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
+    """Messages and mean compound per VOD over sliding windows aligned to whole minutes."""
+    c = with_instant(comments_once(comments, "content_id", "created_at", "body")).where(F.col("body").isNotNull())
+    c = with_compound(c, words)
+    w = c.groupBy("content_id", F.window("ts", size, slide).alias("w")).agg(
+        F.count("*").alias("messages"), F.avg("compound").alias("mean_compound")
+    )
+    return w.select(F.col("content_id").alias("vod_id"), F.col("w.start").alias("window_start"), "messages", "mean_compound")
+
+
+def trending_vods(comments: DataFrame, k: int = 5) -> DataFrame:
+    """Per UTC hour, the ``k`` VODs with the most comments (ties by smaller VOD id)."""
+    c = with_instant(comments_once(comments, "content_id", "created_at"))
+    per = c.groupBy(floor_to(F.col("ts"), 3600).alias("hour"), "content_id").agg(F.count("*").alias("comments"))
+    ranked = top_k(per, ["hour"], [F.col("comments").desc(), F.col("content_id")], k)
+    return ranked.select("hour", "rank", F.col("content_id").alias("vod_id"), "comments")

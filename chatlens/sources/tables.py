@@ -39,3 +39,10 @@ class Tables:
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A path a file stream source accepts for table ``name``: file stream sources need a
+    folder or a glob, so a table stored as a single file is named by a one-file glob."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    return path[:-1] + "[" + path[-1] + "]"
