@@ -218,3 +218,15 @@ def score_texts(texts: DataFrame, text: str, words: DataFrame) -> DataFrame:
     """One row per distinct non-null value of ``text`` with its four scores."""
     distinct = texts.select(F.col(text).alias("body")).where(F.col("body").isNotNull()).distinct()
     return score(distinct, "body", ["body"], words)
+
+
+def pivot_scores(long: DataFrame, key: str = "body", name: str = "name", value: str = "value") -> DataFrame:
+    """Long-form ``(key, name, value-as-text)`` score rows pivoted into the four numeric
+    score columns; values that do not parse are null, identical rows collapse. The pivot
+    values are fixed, so Spark runs no job to discover them."""
+    return (
+        long.groupBy(key)
+        .pivot(name, SCORES)
+        .agg(F.max(F.col(value).try_cast("double")))
+        .select(key, *[F.col(s).cast("double").alias(s) for s in SCORES])
+    )
