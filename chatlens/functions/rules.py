@@ -12,6 +12,7 @@ import string
 from chatlens.operators.sentiment import (
     ALPHA,
     BOOSTER_DECAY,
+    EXACT_DIGITS,
     BUT_AFTER,
     BUT_BEFORE,
     CAPS_BOOST,
@@ -82,14 +83,14 @@ def score(text: str | None, valence: dict, boost: dict, negators: set) -> tuple
     asks = text.count("?")
     p = bangs + (QUESTION_LARGE if asks > 3 else asks * QUESTION_SMALL if asks > 1 else 0.0)
     s = sum(vals)
-    s += _sign(s) * p
+    s += _sign(round(s, EXACT_DIGITS)) * p
     compound = s / math.sqrt(s * s + ALPHA) if vals else 0.0
     pos = sum(v + 1 for v in vals if v > 0)
     neg = sum(1 - v for v in vals if v < 0)
     neu = float(sum(1 for v in vals if v == 0))
-    if pos > neg:
+    if round(pos, EXACT_DIGITS) > round(neg, EXACT_DIGITS):
         pos += p
-    elif neg > pos:
+    elif round(neg, EXACT_DIGITS) > round(pos, EXACT_DIGITS):
         neg += p
     total = pos + neg + neu
     if total == 0:

@@ -49,6 +49,9 @@ MAX_EXCLAMATIONS = 4
 QUESTION_SMALL = 0.18
 QUESTION_LARGE = 0.96
 ALPHA = 15.0
+# Sums are compared and signed after rounding to this many decimals, so valences that
+# cancel exactly (0.6 + 1.9 - 2.5) count as zero whatever order they were added in.
+EXACT_DIGITS = 10
 
 SCORES = ["compound", "negative", "neutral", "positive"]
 
@@ -188,13 +191,15 @@ def score(
     s0 = F.coalesce("_s", F.lit(0.0))
     pp0 = F.coalesce("_pp", F.lit(0.0))
     nn0 = F.coalesce("_nn", F.lit(0.0))
+    pp_r = F.round(pp0, EXACT_DIGITS)
+    nn_r = F.round(nn0, EXACT_DIGITS)
     sums = agg.select(
         *keys,
         *carry,
         "_has_text",
-        (s0 + F.signum(s0) * F.col("_p")).alias("_s"),
-        F.when(pp0 > nn0, pp0 + F.col("_p")).otherwise(pp0).alias("_pp"),
-        F.when(nn0 > pp0, nn0 + F.col("_p")).otherwise(nn0).alias("_nn"),
+        (s0 + F.signum(F.round(s0, EXACT_DIGITS)) * F.col("_p")).alias("_s"),
+        F.when(pp_r > nn_r, pp0 + F.col("_p")).otherwise(pp0).alias("_pp"),
+        F.when(nn_r > pp_r, nn0 + F.col("_p")).otherwise(nn0).alias("_nn"),
         F.col("_zz").cast("double").alias("_zz"),
     )
     sums = sums.select("*", (F.col("_pp") + F.col("_nn") + F.col("_zz")).alias("_total"))

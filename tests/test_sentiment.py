@@ -40,3 +40,42 @@ def test_golden_scores(spark, words):
         for name, value in zip(sentiment.SCORES, expected):
             assert math.isclose(row[name], value, abs_tol=1e-6), (body, name, row[name], value)
     assert all(got[99][s] is None for s in sentiment.SCORES)
+
+
+def test_table_scorer_matches_per_text_rules(spark, sf01):
+    """The table scorer against the per-text rules over every distinct chat text."""
+    from chatlens.functions import rules
+    from chatlens.sources.tables import Tables
+
+    t = Tables(spark, sf01)
+    words = sentiment.word_table(t.lexicon, t.modifiers)
+    rows = words.collect()
+    valence = {r["word"]: r["valence"] for r in rows if r["valence"]}
+    boost = {r["word"]: r["boost"] for r in rows if r["boost"] is not None}
+    negators = {r["word"] for r in rows if r["negates"]}
+    scored = sentiment.score_texts(t.chat_comments.select("message.body"), "body", words).collect()
+    assert len(scored) > 1000
+    for r in scored:
+        expected = rules.score(r["body"], valence, boost, negators)
+        got = (r["compound"], r["negative"], r["neutral"], r["positive"])
+        assert all(math.isclose(a, b, abs_tol=1e-9) for a, b in zip(got, expected)), (r["body"], got, expected)
+        assert -1 <= r["compound"] <= 1
+        total = r["negative"] + r["neutral"] + r["positive"]
+        assert math.isclose(total, 1.0, abs_tol=1e-9) or total == 0
+
+
+def test_extra_spaces_do_not_change_lower_case_text(spark, words):
+    texts = spark.createDataFrame([(0, "good game but boring chat"), (1, "  good \t game  but   boring chat ")], "id int, body string")
+    got = {r["id"]: r for r in sentiment.score(texts, "body", ["id"], words).collect()}
+    for s in sentiment.SCORES:
+        assert math.isclose(got[0][s], got[1][s], abs_tol=1e-12)
+
+
+def test_pivot_scores_parses_and_collapses(spark):
+    long = spark.createDataFrame(
+        [("a", "compound", "0.5"), ("a", "compound", "0.5"), ("a", "negative", "0.1"), ("b", "positive", "n/a")],
+        "body string, name string, value string",
+    )
+    got = {r["body"]: r for r in sentiment.pivot_scores(long).collect()}
+    assert got["a"]["compound"] == 0.5 and got["a"]["negative"] == 0.1 and got["a"]["neutral"] is None
+    assert got["b"]["positive"] is None
