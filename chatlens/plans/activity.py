@@ -167,3 +167,14 @@ def sentiment_by_language(spark: SparkSession, folder: str) -> DataFrame:
     """Mean chat sentiment by VOD language."""
     t = Tables(spark, folder)
     return A.sentiment_by_language(t.chat_comments, t.videos, _words(t))
+
+
+def sentiment_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages and mean sentiment per VOD over five-minute windows sliding by a minute."""
+    t = Tables(spark, folder)
+    return A.sentiment_windows(t.chat_comments, _words(t))
+
+
+def trending_vods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC hour, the five VODs with the most comments."""
+    return A.trending_vods(Tables(spark, folder).chat_comments)
