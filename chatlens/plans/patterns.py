@@ -69,3 +69,10 @@ def channel_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Random-surfer rank of channels over chatter moves."""
     t = Tables(spark, folder)
     return graph.channel_rank(t.chat_comments, t.videos)
+
+
+def moderation_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted probability that moderators delete each held-out comment."""
+    from chatlens.operators import learn
+
+    return learn.moderation_classifier(Tables(spark, folder).chat_comments)
