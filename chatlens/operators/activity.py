@@ -433,3 +433,57 @@ def trending_vods(comments: DataFrame, k: int = 5) -> DataFrame:
     per = c.groupBy(floor_to(F.col("ts"), 3600).alias("hour"), "content_id").agg(F.count("*").alias("comments"))
     ranked = top_k(per, ["hour"], [F.col("comments").desc(), F.col("content_id")], k)
     return ranked.select("hour", "rank", F.col("content_id").alias("vod_id"), "comments")
+
+
+def _running_max(batches):
+    """Per scan partition, in arrival order: each row's latest creation instant among the
+    rows before it in the partition, and the partition's overall latest instant."""
+    import pandas as pd
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    seen = None
+    for pdf in batches:
+        ts = pdf["ts_us"]
+        before = ts.cummax().shift(1)
+        if seen is not None:
+            before = before.fillna(seen).clip(lower=seen)
+        top = ts.max()
+        if pd.notna(top):
+            seen = top if seen is None else max(seen, top)
+        yield pd.DataFrame({"_id": pdf["_id"], "part": part, "before_us": before, "ts_us": ts})
+
+
+def late_arrivals(comments: DataFrame, min_delay_seconds: int = 300) -> DataFrame:
+    """Comments that arrived long after their creation time.
+
+    A table of fetched comments is in arrival order, so a comment's arrival time is
+    estimated as the latest creation instant among the comments that arrived before it;
+    the delay is that estimate minus its own creation instant. The running maximum is
+    computed in one ordered pass per scan partition, and the partitions are chained by a
+    prefix maximum over one row per partition, so no VOD or chatter is gathered in one
+    task. Rows: ``_id, vod_id, user_id, created_at, arrived_by, delay_seconds`` for delays
+    of at least ``min_delay_seconds`` (repeated rows once).
+    """
+    rows = comments.select(
+        "_id", F.unix_micros(instant(F.col("created_at"))).alias("ts_us")
+    )
+    local = rows.mapInPandas(_running_max, "_id string, part int, before_us double, ts_us long")
+    tops = local.groupBy("part").agg(F.max("ts_us").alias("top"))
+    w = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = tops.select("part", F.max("top").over(w).alias("prior"))
+    est = local.join(F.broadcast(prefix), "part").select(
+        "_id", "ts_us",
+        F.greatest(F.col("before_us").cast("long"), F.col("prior")).alias("arrived_us"),
+    )
+    late = est.where(F.col("arrived_us") - F.col("ts_us") >= min_delay_seconds * 1_000_000)
+    late = late.groupBy("_id").agg(F.max("arrived_us").alias("arrived_us"), F.max("ts_us").alias("ts_us"))
+    info = comments_once(comments, "content_id", "user_id", "created_at")
+    return late.join(info, "_id").select(
+        "_id",
+        F.col("content_id").alias("vod_id"),
+        "user_id",
+        "created_at",
+        F.timestamp_micros("arrived_us").alias("arrived_by"),
+        ((F.col("arrived_us") - F.col("ts_us")) / 1_000_000.0).alias("delay_seconds"),
+    )

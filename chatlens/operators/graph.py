@@ -206,3 +206,48 @@ def channel_rank(comments: DataFrame, videos: DataFrame) -> DataFrame:
     nodes = with_channel(c, videos).select(F.col("streamer_id").alias("node")).distinct()
     ranks = pagerank(nodes, channel_moves(comments, videos))
     return ranks.select(F.col("node").alias("streamer_id"), "rank")
+
+
+def label_propagation(edges: DataFrame, rounds: int = 8) -> DataFrame:
+    """Community labels by label propagation over weighted undirected ``edges (a, b, w)``:
+    every node starts with its own id and repeatedly takes the label with the largest
+    total weight among its neighbours (ties: the smaller label). Each round is one join
+    and two aggregates; labels are checkpointed every round."""
+    shared_dir(edges.sparkSession)
+    both = edges.select("a", "b", "w").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
+    both = both.groupBy("a", "b").agg(F.sum("w").alias("w")).checkpoint()
+    labels = both.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
+    for _ in range(rounds):
+        votes = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"), "label").agg(
+            F.sum("w").alias("score")
+        )
+        ranked = votes.groupBy("node").agg(
+            F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("label")
+        )
+        labels = ranked.checkpoint()
+    return labels
+
+
+def chatter_communities(comments: DataFrame, videos: DataFrame, rounds: int = 8) -> DataFrame:
+    """Communities of chatters from who mentions whom and which VODs they share.
+
+    The graph links chatters to mentioned chatters (logins resolved to ids by the latest
+    name) and chatters to the VODs they chat in, as a bipartite graph, so shared VODs
+    connect chatters without listing chatter pairs. Rows ``user_id, community, size``.
+    """
+    from chatlens.operators.activity import mention_graph
+
+    c = comments_once(comments, "content_id", "user_id", "user_name", "created_at").where(F.col("user_id").isNotNull())
+    names = c.where(F.col("user_name").isNotNull()).groupBy(F.lower("user_name").alias("login")).agg(
+        F.max_by("user_id", F.struct("created_at", "user_id")).alias("mentioned_id")
+    )
+    mentions = mention_graph(comments, videos).join(names, F.col("mentioned_login") == names["login"]).select(
+        F.col("user_id").alias("a"), F.col("mentioned_id").alias("b"), F.col("mentions").cast("double").alias("w")
+    ).where(F.col("a") != F.col("b"))
+    shared = c.groupBy(F.col("user_id").alias("a"), F.concat(F.lit("vod:"), F.col("content_id")).alias("b")).agg(
+        F.count("*").cast("double").alias("w")
+    )
+    labels = label_propagation(mentions.unionByName(shared), rounds)
+    people = labels.where(~F.col("node").startswith("vod:"))
+    sizes = people.groupBy("label").agg(F.count("*").alias("size"))
+    return people.join(sizes, "label").select(F.col("node").alias("user_id"), F.col("label").alias("community"), "size")

@@ -76,3 +76,31 @@ def moderation_classifier(spark: SparkSession, folder: str) -> DataFrame:
     from chatlens.operators import learn
 
     return learn.moderation_classifier(Tables(spark, folder).chat_comments)
+
+
+def token_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Word2Vec vectors of chat tokens and emotes."""
+    from chatlens.operators import learn
+
+    return learn.token_embeddings(Tables(spark, folder).chat_comments)
+
+
+def chatter_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means behaviour segments of chatters."""
+    from chatlens.operators import learn
+
+    t = Tables(spark, folder)
+    return learn.chatter_segments(t.chat_comments, word_table(t.lexicon, t.modifiers))
+
+
+def chatter_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of chatters from mentions and shared VODs."""
+    t = Tables(spark, folder)
+    return graph.chatter_communities(t.chat_comments, t.videos)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments that arrived five minutes or more after their creation time."""
+    from chatlens.operators import activity
+
+    return activity.late_arrivals(Tables(spark, folder).chat_comments)
