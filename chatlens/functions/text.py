@@ -18,15 +18,20 @@ WHITESPACE = r"[ \t\n\x0B\f\r]+"
 EDGE_PUNCTUATION = r"^\p{Punct}+|\p{Punct}+$"
 
 
-def tokens(text: Column) -> Column:
-    """The text's tokens as an array, case preserved; null for null text."""
-    pieces = F.split(text, WHITESPACE)
+# One white-space separated piece: its leading punctuation, its inner part (group 1)
+# and its trailing punctuation.
+PIECE = r"(?<![^ \t\n\x0B\f\r])\p{Punct}*([^ \t\n\x0B\f\r]*?)\p{Punct}*(?![^ \t\n\x0B\f\r])(?<=[^ \t\n\x0B\f\r])"
 
-    def strip(piece: Column) -> Column:
-        stripped = F.regexp_replace(piece, EDGE_PUNCTUATION, "")
-        return F.when(F.length(stripped) >= 2, stripped).otherwise(piece)
 
-    return F.filter(F.transform(pieces, strip), lambda t: F.length(t) >= 2)
+def tokens(text: Column) -> Column:
+    """The text's tokens as an array, case preserved; null for null text.
+
+    Two scans of the whole text with one pattern give every piece and its inner part
+    side by side, so no per-token regular expression runs."""
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), 0)
+    inners = F.regexp_extract_all(text, F.lit(PIECE), 1)
+    kept = F.zip_with(pieces, inners, lambda p, i: F.when(F.length(i) >= 2, i).otherwise(p))
+    return F.filter(kept, lambda t: F.length(t) >= 2)
 
 
 def lower_tokens(text: Column) -> Column:

@@ -89,7 +89,9 @@ class ChatStream:
             return
         before = self._landed_buckets(touched)
         new = b if before is None else b.join(before.select("_id"), "_id", "left_anti")
-        new.write.mode("append").partitionBy(BUCKET).parquet(self.landed_path)
+        # Rebalance by bucket: about one file per bucket, with skewed buckets split by
+        # adaptive execution instead of landing in one task.
+        new.hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.landed_path)
         b.unpersist()
 
         for view in self.views:
@@ -106,7 +108,7 @@ class ChatStream:
                 )
                 subset = keyed.where(F.col("_k").isin(view_buckets)).drop("_k", BUCKET)
             rows = view.build(subset).withColumn(BUCKET, bucket_of(F.col(view.key), self.buckets))
-            rows = rows.where(F.col(BUCKET).isin(view_buckets))
+            rows = rows.where(F.col(BUCKET).isin(view_buckets)).hint("rebalance", BUCKET)
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
