@@ -111,30 +111,29 @@ def test_stream_equals_batch_and_restarts(spark, sf001):
     assert sorted(map(tuple, second.view(view).select(*tokens.chatter_sessions(comments).columns).collect())) == expected
 
 
-class FakeService:
-    """A made-up comment service: VOD v1 has three pages, v2 loops, v3 is missing,
-    v4 fails twice before answering."""
-
-    def __init__(self):
-        self.calls = 0
-
-    def __call__(self, vod, cursor):
-        if vod == "v1":
-            nxt = {None: "a", "a": "b", "b": None}[cursor]
-            return 200, json.dumps({"comments": [{"_id": f"{vod}-{cursor}"}], "_next": nxt})
-        if vod == "v2":
-            return 200, json.dumps({"comments": [], "_next": "x"})
-        if vod == "v4":
-            self.calls += 1
-            if self.calls <= 2:
-                return 503, "busy"
-            return 200, json.dumps({"comments": [], "_next": None})
-        return 404, "{}"
-
-
 def test_fetch_follows_cursors(spark):
     from chatlens.sources.fetch import fetch_comment_pages
 
+    class FakeService:
+        """A made-up comment service: VOD v1 has three pages, v2 loops, v3 is missing,
+        v4 fails twice before answering."""
+
+        def __init__(self):
+            self.calls = 0
+
+        def __call__(self, vod, cursor):
+            if vod == "v1":
+                nxt = {None: "a", "a": "b", "b": None}[cursor]
+                return 200, json.dumps({"comments": [{"_id": f"{vod}-{cursor}"}], "_next": nxt})
+            if vod == "v2":
+                return 200, json.dumps({"comments": [], "_next": "x"})
+            if vod == "v4":
+                self.calls += 1
+                if self.calls <= 2:
+                    return 503, "busy"
+                return 200, json.dumps({"comments": [], "_next": None})
+            return 404, "{}"
+
     vods = spark.createDataFrame([("v1",), ("v2",), ("v3",), ("v1",)], "vod_id string")
     rows = fetch_comment_pages(vods, FakeService(), partitions=2, backoff=0).collect()
     got = sorted((r.request_key, r.page_no, r.cursor, r.problem) for r in rows)
