@@ -487,3 +487,157 @@ def late_arrivals(comments: DataFrame, min_delay_seconds: int = 300) -> DataFram
         F.timestamp_micros("arrived_us").alias("arrived_by"),
         ((F.col("arrived_us") - F.col("ts_us")) / 1_000_000.0).alias("delay_seconds"),
     )
+
+
+# Reference SQL (DuckDB dialect) for activity queries, over the tables as views.
+ONCE_CTE = """
+WITH c AS (
+  SELECT DISTINCT ON (_id) _id, content_id, channel_id, created_at, state,
+         struct_extract(commenter, '_id') AS user_id, struct_extract(commenter, 'name') AS user_name,
+         struct_extract(message, 'body') AS body, struct_extract(message, 'user_badges') AS badges
+  FROM chat_comments
+),
+v AS (SELECT DISTINCT id, user_id AS streamer_id, user_login FROM videos)
+"""
+
+TOP_CHATTERS_SQL = ONCE_CTE + """
+, per AS (
+  SELECT content_id, user_id, count(*) AS messages, arg_max(user_name, (created_at, user_name)) AS user_name
+  FROM c WHERE user_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT content_id AS vod_id, CAST(rnk AS INTEGER) AS rank, user_id, user_name, messages FROM (
+  SELECT *, row_number() OVER (PARTITION BY content_id ORDER BY messages DESC, user_id) AS rnk FROM per
+) WHERE rnk <= 10
+"""
+
+CHANNEL_AUDIENCE_SQL = ONCE_CTE + """
+, j AS (SELECT c.*, v.streamer_id FROM c JOIN v ON c.content_id = v.id),
+per_user AS (SELECT streamer_id, user_id, count(DISTINCT content_id) AS n FROM j WHERE user_id IS NOT NULL GROUP BY 1, 2)
+SELECT j.streamer_id,
+       (SELECT count(*) FROM per_user p WHERE p.streamer_id = j.streamer_id) AS chatters,
+       (SELECT count(*) FROM per_user p WHERE p.streamer_id = j.streamer_id AND p.n >= 2) AS loyal_chatters,
+       count(DISTINCT content_id) AS vods_with_chat, count(*) AS comments
+FROM j GROUP BY 1
+"""
+
+BADGE_PAIRS_SQL = ONCE_CTE + """
+, pairs AS (SELECT DISTINCT _id, user_id, b._id AS badge_id, b.version AS version
+            FROM (SELECT _id, user_id, unnest(badges) AS b FROM c))
+SELECT badge_id, version, count(*) AS comments, count(DISTINCT user_id) AS chatters FROM pairs GROUP BY 1, 2
+"""
+
+DUPLICATES_PER_VOD_SQL = """
+WITH r AS (
+  SELECT _id, content_id, created_at, struct_extract(commenter, '_id') AS uid,
+         struct_extract(commenter, 'name') AS uname, struct_extract(message, 'body') AS body
+  FROM chat_comments
+),
+g AS (
+  SELECT content_id, count(*) AS groups FROM (
+    SELECT content_id, created_at, uid, uname, body FROM r
+    GROUP BY content_id, created_at, uid, uname, body HAVING count(DISTINCT _id) >= 2
+  ) GROUP BY 1
+)
+SELECT r.content_id AS vod_id, count(*) AS rows, count(DISTINCT _id) AS distinct_ids,
+       count(*) - count(DISTINCT _id) AS repeated_rows, coalesce(any_value(g.groups), 0) AS same_message_groups
+FROM r LEFT JOIN g USING (content_id) GROUP BY r.content_id
+"""
+
+ORPHAN_CHAT_SQL = ONCE_CTE + """
+SELECT content_id AS vod_id, count(*) AS comments, min(channel_id) AS channel_id,
+       min(created_at) AS first_created, max(created_at) AS last_created
+FROM c WHERE content_id NOT IN (SELECT id FROM v) GROUP BY 1
+"""
+
+RENAMED_CHATTERS_SQL = """
+SELECT uid AS user_id, list_sort(list(DISTINCT name)) AS names, CAST(count(DISTINCT name) AS INTEGER) AS name_count
+FROM (SELECT struct_extract(commenter, '_id') AS uid, struct_extract(commenter, 'name') AS name FROM chat_comments)
+WHERE uid IS NOT NULL AND name IS NOT NULL GROUP BY 1 HAVING count(DISTINCT name) >= 2
+"""
+
+COPYPASTA_SQL = ONCE_CTE + """
+, n AS (SELECT *, lower(trim(regexp_replace(body, '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'))) AS text FROM c WHERE body IS NOT NULL)
+SELECT text, count(DISTINCT user_id) AS chatters, count(*) AS comments, count(DISTINCT content_id) AS vods,
+       min(created_at) AS first_created
+FROM n WHERE length(text) >= 100 GROUP BY 1 HAVING count(DISTINCT user_id) >= 3
+"""
+
+MODERATION_PER_CHANNEL_SQL = ONCE_CTE + """
+SELECT v.streamer_id, count(*) AS comments, count(*) FILTER (WHERE state = 'deleted') AS deleted,
+       count(*) FILTER (WHERE state = 'deleted') / count(*) AS share,
+       count(DISTINCT user_id) FILTER (WHERE state = 'deleted') AS deleting_chatters
+FROM c JOIN v ON c.content_id = v.id GROUP BY 1
+"""
+
+SUBSCRIBER_SHARE_SQL = ONCE_CTE + """
+SELECT content_id AS vod_id, count(DISTINCT user_id) AS chatters,
+       count(DISTINCT user_id) FILTER (WHERE list_bool_or(list_transform(coalesce(badges, []), lambda b: b._id = 'subscriber')))
+         AS subscribers,
+       subscribers / chatters AS share
+FROM c WHERE user_id IS NOT NULL GROUP BY 1
+"""
+
+ENGAGEMENT_SQL = """
+WITH c AS (SELECT content_id, count(DISTINCT _id) AS comments FROM chat_comments GROUP BY 1),
+v AS (SELECT DISTINCT id, user_id, view_count, duration FROM videos),
+d AS (SELECT *, CASE WHEN regexp_full_match(duration, '(\\d+h)?(\\d+m)?(\\d+s)?') AND length(duration) > 0 THEN
+          coalesce(CAST(nullif(regexp_extract(duration, '(\\d+)h', 1), '') AS BIGINT), 0) * 3600
+        + coalesce(CAST(nullif(regexp_extract(duration, '(\\d+)m', 1), '') AS BIGINT), 0) * 60
+        + coalesce(CAST(nullif(regexp_extract(duration, '(\\d+)s', 1), '') AS BIGINT), 0) END AS secs FROM v)
+SELECT d.id AS vod_id, d.user_id AS streamer_id, c.comments,
+       CASE WHEN view_count <> 0 THEN 1000.0 * c.comments / view_count END AS per_1000_views,
+       CASE WHEN secs > 0 THEN c.comments / (secs / 3600.0) END AS per_hour
+FROM c JOIN d ON c.content_id = d.id
+"""
+
+LEADERBOARD_SQL = ONCE_CTE + """
+, per AS (SELECT v.streamer_id, count(*) AS comments, count(DISTINCT user_id) AS chatters
+          FROM c JOIN v ON c.content_id = v.id GROUP BY 1),
+logins AS (SELECT streamer_id, min(user_login) AS login FROM v GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY comments DESC, streamer_id) AS INTEGER) AS rank, per.streamer_id,
+       logins.login, comments, chatters
+FROM per JOIN logins USING (streamer_id) ORDER BY rank LIMIT 100
+"""
+
+INSTANT_CTE = ONCE_CTE + """
+, t AS (
+  SELECT *, timezone('UTC', CAST(created_at AS TIMESTAMPTZ)) AS ts FROM c
+  WHERE regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3}|\\.\\d{6})?Z')
+)
+"""
+
+COMMENTS_PER_MINUTE_SQL = INSTANT_CTE + """
+SELECT content_id AS vod_id, date_trunc('minute', ts) AS minute, count(*) AS comments,
+       count(DISTINCT user_id) AS chatters
+FROM t GROUP BY 1, 2
+"""
+
+BUSIEST_MINUTES_SQL = INSTANT_CTE + """
+, per AS (SELECT content_id, date_trunc('minute', ts) AS minute, count(*) AS comments FROM t GROUP BY 1, 2)
+SELECT content_id AS vod_id, CAST(rnk AS INTEGER) AS rank, minute, comments FROM (
+  SELECT *, row_number() OVER (PARTITION BY content_id ORDER BY comments DESC, minute) AS rnk FROM per
+) WHERE rnk <= 5
+"""
+
+WEEKDAY_HOUR_SQL = INSTANT_CTE + """
+SELECT v.streamer_id, CAST(isodow(ts) AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour, count(*) AS comments
+FROM t JOIN v ON t.content_id = v.id GROUP BY 1, 2, 3
+"""
+
+FIRST_SEEN_SQL = INSTANT_CTE + """
+SELECT v.streamer_id, user_id, min(ts) AS first_seen,
+       arg_min(content_id, (ts, CAST(content_id AS BIGINT), content_id)) AS first_vod_id, count(*) AS comments
+FROM t JOIN v ON t.content_id = v.id WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""
+
+RETURNING_CHATTERS_SQL = """
+WITH a AS (SELECT DISTINCT content_id AS vod_id, struct_extract(commenter, '_id') AS user_id FROM chat_comments
+           WHERE struct_extract(commenter, '_id') IS NOT NULL),
+v AS (SELECT id AS vod_id, user_id AS streamer_id,
+             lag(id) OVER (PARTITION BY user_id ORDER BY CAST(created_at AS TIMESTAMPTZ), CAST(id AS BIGINT)) AS prev_vod_id
+      FROM (SELECT DISTINCT id, user_id, created_at FROM videos))
+SELECT v.vod_id, v.streamer_id, v.prev_vod_id, count(*) AS chatters,
+       count(p.user_id) AS returning, count(p.user_id) / count(*) AS share
+FROM a JOIN v USING (vod_id) LEFT JOIN a p ON p.vod_id = v.prev_vod_id AND p.user_id = a.user_id
+GROUP BY 1, 2, 3
+"""

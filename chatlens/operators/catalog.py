@@ -190,3 +190,86 @@ def vod_catalog(videos: DataFrame) -> DataFrame:
         duration_seconds(F.col("duration")).alias("duration_seconds"),
         instant(F.col("created_at")).alias("started_at"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the catalog queries, over the tables as views.
+WATCHLIST_LOGINS_CTE = """
+WITH logins AS (
+  SELECT DISTINCT lower(regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS login
+  FROM (SELECT unnest(regexp_split_to_array(line, '[,\\r\\n]')) AS p FROM watchlist)
+  WHERE length(regexp_replace(p, '^\\s+|\\s+$', '', 'g')) > 0
+)
+"""
+
+WATCHLIST_CHANNELS_SQL = WATCHLIST_LOGINS_CTE + """
+SELECT l.login, s.id AS channel_id FROM logins l LEFT JOIN streamers s ON lower(s.login) = l.login
+"""
+
+MARKS_BY_LOGIN_SQL = """
+SELECT lower(streamer_id) AS login, max(CAST(last_vod_id AS BIGINT)) AS last_vod_id
+FROM vod_marks GROUP BY 1
+"""
+
+DISAGREEING_MARKS_SQL = """
+SELECT lower(streamer_id) AS login, list_sort(list(DISTINCT CAST(last_vod_id AS BIGINT))) AS marks,
+       max(CAST(last_vod_id AS BIGINT)) AS chosen
+FROM vod_marks GROUP BY 1 HAVING count(DISTINCT CAST(last_vod_id AS BIGINT)) >= 2
+"""
+
+WATCHED_LOGIN_MARKS_SQL = WATCHLIST_LOGINS_CTE + """
+, marks AS (SELECT lower(streamer_id) AS login, max(CAST(last_vod_id AS BIGINT)) AS m FROM vod_marks GROUP BY 1)
+SELECT l.login, coalesce(m.m, 0) AS last_vod_id FROM logins l LEFT JOIN marks m USING (login)
+"""
+
+HIGHEST_VOD_PER_LOGIN_SQL = """
+SELECT lower(user_login) AS login, max(CAST(id AS BIGINT)) AS last_vod_id, arg_max(id, CAST(id AS BIGINT)) AS vod_id
+FROM videos GROUP BY 1
+"""
+
+NEWEST_VODS_PER_CHANNEL_SQL = """
+SELECT user_id, vod_id, created_at, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT user_id, id AS vod_id, created_at,
+         row_number() OVER (PARTITION BY user_id
+                            ORDER BY CAST(created_at AS TIMESTAMPTZ) DESC, CAST(id AS BIGINT) DESC) AS rnk
+  FROM (SELECT DISTINCT id, user_id, created_at FROM videos)
+) WHERE rnk <= 10
+"""
+
+UNKNOWN_LOGINS_SQL = WATCHLIST_LOGINS_CTE + """
+, per_line AS (
+  SELECT DISTINCT line_no, lower(regexp_replace(p, '^\\s+|\\s+$', '', 'g')) AS login
+  FROM (SELECT row_number() OVER () AS line_no, unnest(regexp_split_to_array(line, '[,\\r\\n]')) AS p FROM watchlist)
+)
+SELECT l.login, (SELECT count(*) FROM per_line p WHERE p.login = l.login) AS lines
+FROM logins l WHERE NOT EXISTS (SELECT 1 FROM streamers s WHERE lower(s.login) = l.login)
+"""
+
+NEW_VODS_SQL = WATCHLIST_LOGINS_CTE + """
+, watched AS (SELECT l.login, s.id AS channel_id FROM logins l JOIN streamers s ON lower(s.login) = l.login),
+marks AS (SELECT lower(streamer_id) AS login, max(CAST(last_vod_id AS BIGINT)) AS m FROM vod_marks GROUP BY 1),
+ranked AS (
+  SELECT v.*, w.login, row_number() OVER (PARTITION BY v.user_id
+           ORDER BY CAST(v.created_at AS TIMESTAMPTZ) DESC, CAST(v.id AS BIGINT) DESC) AS rnk
+  FROM (SELECT DISTINCT id, user_id, title, created_at FROM videos) v JOIN watched w ON v.user_id = w.channel_id
+)
+SELECT r.user_id AS streamer_id, r.login, r.id AS vod_id, r.title AS vod_title, r.created_at,
+       CAST(r.id AS BIGINT) AS vod_number, coalesce(m.m, 0) AS last_vod_id
+FROM ranked r LEFT JOIN marks m ON m.login = r.login
+WHERE r.rnk <= 10 AND CAST(r.id AS BIGINT) > coalesce(m.m, 0)
+"""
+
+ADVANCED_MARKS_SQL = NEW_VODS_SQL.replace(
+    "SELECT r.user_id AS streamer_id", ", new_vods AS (SELECT r.user_id AS streamer_id", 1
+) + """)
+, newest AS (SELECT login, max(vod_number) AS n FROM new_vods GROUP BY 1)
+SELECT coalesce(m.login, n.login) AS login, greatest(coalesce(m.m, 0), coalesce(n.n, 0)) AS last_vod_id
+FROM marks m FULL OUTER JOIN newest n ON m.login = n.login
+"""
+
+NEWEST_WATCHED_VODS_SQL = WATCHLIST_LOGINS_CTE + """
+, watched AS (SELECT s.id AS channel_id FROM logins l JOIN streamers s ON lower(s.login) = l.login)
+SELECT CAST(row_number() OVER (ORDER BY CAST(created_at AS TIMESTAMPTZ) DESC, CAST(id AS BIGINT) DESC) AS INTEGER) AS rank,
+       id AS vod_id, user_id AS streamer_id, created_at
+FROM (SELECT DISTINCT id, user_id, created_at FROM videos) v JOIN watched w ON v.user_id = w.channel_id
+ORDER BY rank LIMIT 10
+"""
