@@ -641,3 +641,31 @@ SELECT v.vod_id, v.streamer_id, v.prev_vod_id, count(*) AS chatters,
 FROM a JOIN v USING (vod_id) LEFT JOIN a p ON p.vod_id = v.prev_vod_id AND p.user_id = a.user_id
 GROUP BY 1, 2, 3
 """
+
+HOURLY_TOP_VODS_SQL = INSTANT_CTE + """
+, per AS (SELECT date_trunc('hour', ts) AS hour, content_id, count(*) AS comments FROM t GROUP BY 1, 2)
+SELECT hour, CAST(rnk AS INTEGER) AS rank, content_id AS vod_id, comments FROM (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY comments DESC, content_id) AS rnk FROM per
+) WHERE rnk <= 5
+"""
+
+COMMENT_CHECKS_SQL = """
+WITH c AS (SELECT DISTINCT ON (_id) * FROM chat_comments),
+ids AS (SELECT DISTINCT id FROM videos),
+r AS (
+  SELECT _id, list_filter([
+    CASE WHEN created_at IS NULL
+           OR NOT regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3}|\\.\\d{6})?Z')
+           OR TRY_CAST(created_at AS TIMESTAMPTZ) IS NULL THEN 'no_time' END,
+    CASE WHEN NOT coalesce(regexp_full_match(content_id, '[0-9]+'), false) THEN 'bad_vod' END,
+    CASE WHEN content_id IS NULL OR content_id NOT IN (SELECT id FROM ids) THEN 'unknown_vod' END,
+    CASE WHEN commenter IS NULL OR struct_extract(commenter, '_id') IS NULL THEN 'no_user' END,
+    CASE WHEN struct_extract(message, 'body') IS NULL
+           OR regexp_full_match(struct_extract(message, 'body'),
+                '[\\s\\x{0B}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]*')
+         THEN 'no_text' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM c
+)
+SELECT _id, len(reasons) = 0 AS valid, reasons FROM r
+"""

@@ -114,3 +114,39 @@ def sample_comments(comments: DataFrame, fraction: float = 0.01, seed: int = 42)
     scale = 1 << 20
     keep = F.pmod(F.xxhash64(F.col("_id"), F.lit(seed)), F.lit(scale)) < F.lit(int(fraction * scale))
     return once.where(keep)
+
+
+# Reference SQL (DuckDB dialect) for the gap-based runs, over the tables as views.
+_RUNS_CTE = """
+WITH c AS (
+  SELECT DISTINCT ON (_id) _id, content_id, created_at, state,
+         struct_extract(commenter, '_id') AS user_id, struct_extract(message, 'body') AS body
+  FROM chat_comments
+),
+t AS (
+  SELECT *, timezone('UTC', CAST(created_at AS TIMESTAMPTZ)) AS ts FROM c
+  WHERE regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3}|\\.\\d{6})?Z')
+    AND user_id IS NOT NULL @EXTRA@
+),
+s AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > @GAP_US@
+                 THEN 1 ELSE 0 END AS starts
+  FROM t WINDOW w AS (PARTITION BY @GROUP@ ORDER BY ts)
+),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY @GROUP@ ORDER BY ts, starts DESC ROWS UNBOUNDED PRECEDING) AS sid FROM s)
+"""
+
+def _runs(extra: str, gap_us: int, group: str) -> str:
+    return _RUNS_CTE.replace("@EXTRA@", extra).replace("@GAP_US@", str(gap_us)).replace("@GROUP@", group)
+
+
+CHATTER_SESSIONS_SQL = _runs("", 600_000_000, "content_id, user_id") + """
+SELECT content_id AS vod_id, user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS comments
+FROM n GROUP BY content_id, user_id, sid
+"""
+
+SPAM_BURSTS_SQL = _runs("AND body IS NOT NULL", 30_000_000, "content_id, user_id, body") + """
+SELECT content_id AS vod_id, user_id, body, min(ts) AS burst_start, max(ts) AS burst_end, count(*) AS comments,
+       count(*) FILTER (WHERE state = 'deleted') AS deleted
+FROM n GROUP BY content_id, user_id, body, sid HAVING count(*) >= 3
+"""
