@@ -150,3 +150,60 @@ SELECT content_id AS vod_id, user_id, body, min(ts) AS burst_start, max(ts) AS b
        count(*) FILTER (WHERE state = 'deleted') AS deleted
 FROM n GROUP BY content_id, user_id, body, sid HAVING count(*) >= 3
 """
+
+# Rule-1 tokens of a text column in DuckDB: white-space pieces, ASCII punctuation stripped
+# from both ends unless fewer than two characters remain, then pieces shorter than two
+# characters dropped.
+def tokens_sql(text: str) -> str:
+    strip = "regexp_replace(p, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')"
+    return (
+        f"list_filter(list_transform(regexp_split_to_array({text}, '[ \\t\\n\\x0B\\f\\r]+'), "
+        f"lambda p: CASE WHEN length({strip}) >= 2 THEN {strip} ELSE p END), lambda t: length(t) >= 2)"
+    )
+
+
+TOKEN_ROWS_CTE = """
+WITH c AS (
+  SELECT DISTINCT ON (_id) _id, content_id, struct_extract(message, 'body') AS body FROM chat_comments
+),
+tok AS (SELECT _id, content_id, lower(unnest(@TOKENS@)) AS token FROM c WHERE body IS NOT NULL)
+""".replace("@TOKENS@", tokens_sql("body"))
+
+UNKNOWN_TOKENS_SQL = TOKEN_ROWS_CTE + """
+, known AS (SELECT lower(token) AS token FROM lexicon UNION SELECT lower(token) FROM modifiers),
+counts AS (SELECT token, count(*) AS occurrences FROM tok WHERE token NOT IN (SELECT token FROM known) GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY occurrences DESC, token) AS INTEGER) AS rank, token, occurrences
+FROM counts ORDER BY rank LIMIT 100
+"""
+
+CHANNEL_TOP_TOKENS_SQL = TOKEN_ROWS_CTE + """
+, v AS (SELECT DISTINCT id, user_id AS streamer_id FROM videos),
+counts AS (SELECT streamer_id, token, count(*) AS occurrences FROM tok JOIN v ON tok.content_id = v.id GROUP BY 1, 2)
+SELECT streamer_id, CAST(rnk AS INTEGER) AS rank, token, occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY streamer_id ORDER BY occurrences DESC, token) AS rnk FROM counts
+) WHERE rnk <= 20
+"""
+
+MESSAGE_LENGTHS_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (_id) _id, content_id, struct_extract(message, 'body') AS body FROM chat_comments
+)
+SELECT content_id AS vod_id, count(*) AS messages, avg(length(body)) AS mean_chars,
+       CAST(max(length(body)) AS INTEGER) AS max_chars, avg(len(@TOKENS@)) AS mean_tokens
+FROM c WHERE body IS NOT NULL GROUP BY 1
+""".replace("@TOKENS@", tokens_sql("body"))
+
+MENTION_EDGES_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (_id) _id, content_id, struct_extract(commenter, '_id') AS user_id,
+         struct_extract(message, 'body') AS body
+  FROM chat_comments
+),
+v AS (SELECT DISTINCT id, user_id AS streamer_id FROM videos),
+p AS (SELECT v.streamer_id, c.user_id, unnest(regexp_split_to_array(c.body, '[ \\t\\n\\x0B\\f\\r]+')) AS piece
+      FROM c JOIN v ON c.content_id = v.id WHERE c.user_id IS NOT NULL),
+m AS (SELECT streamer_id, user_id, lower(regexp_replace(substr(piece, 2), '[[:punct:]]+$', '')) AS mentioned_login
+      FROM p WHERE starts_with(piece, '@'))
+SELECT streamer_id, user_id, mentioned_login, count(*) AS mentions FROM m
+WHERE length(mentioned_login) > 0 GROUP BY 1, 2, 3
+"""
