@@ -502,7 +502,8 @@ v AS (SELECT DISTINCT id, user_id AS streamer_id, user_login FROM videos)
 
 TOP_CHATTERS_SQL = ONCE_CTE + """
 , per AS (
-  SELECT content_id, user_id, count(*) AS messages, arg_max(user_name, (created_at, user_name)) AS user_name
+  SELECT content_id, user_id, count(*) AS messages,
+         arg_max_null(user_name, (created_at IS NOT NULL, created_at, user_name IS NOT NULL, user_name)) AS user_name
   FROM c WHERE user_id IS NOT NULL GROUP BY 1, 2
 )
 SELECT content_id AS vod_id, CAST(rnk AS INTEGER) AS rank, user_id, user_name, messages FROM (
@@ -669,3 +670,76 @@ r AS (
 )
 SELECT _id, len(reasons) = 0 AS valid, reasons FROM r
 """
+
+
+def _scored_comments_sql(select: str) -> str:
+    """``select`` over ``sc``: comments once with their VOD's channel and language (null
+    for unknown VODs) and the compound score of their body."""
+    return (
+        "WITH cm AS (\n"
+        "  SELECT DISTINCT ON (_id) _id, content_id, channel_id, created_at, state,\n"
+        "         struct_extract(commenter, '_id') AS user_id, struct_extract(commenter, 'name') AS user_name,\n"
+        "         struct_extract(message, 'body') AS body, struct_extract(message, 'user_badges') AS badges\n"
+        "  FROM chat_comments\n"
+        "),"
+        + sentiment.scored_texts_cte("cm")
+        + """,
+vv AS (SELECT DISTINCT id, user_id AS streamer_id, language FROM videos),
+sc AS (
+  SELECT cm.*, vv.streamer_id, vv.id AS known_vod, vv.language, scores.compound,
+         CASE WHEN regexp_full_match(cm.created_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3}|\\.\\d{6})?Z')
+              THEN timezone('UTC', CAST(cm.created_at AS TIMESTAMPTZ)) END AS ts
+  FROM cm LEFT JOIN scores USING (body) LEFT JOIN vv ON cm.content_id = vv.id
+)
+"""
+        + select
+    )
+
+
+VOD_SENTIMENT_MIX_SQL = _scored_comments_sql("""
+SELECT content_id AS vod_id, any_value(streamer_id) AS streamer_id, count(body) AS messages,
+       count(DISTINCT user_id) AS chatters, avg(compound) FILTER (WHERE body IS NOT NULL) AS mean_compound,
+       CAST(count(*) FILTER (WHERE body IS NOT NULL AND compound >= 0.05) AS DOUBLE) / nullif(count(body), 0) AS positive_share,
+       CAST(count(*) FILTER (WHERE body IS NOT NULL AND compound <= -0.05) AS DOUBLE) / nullif(count(body), 0) AS negative_share
+FROM sc GROUP BY content_id
+""")
+
+DAILY_CHANNEL_SENTIMENT_SQL = _scored_comments_sql("""
+SELECT streamer_id, CAST(ts AS DATE) AS day, count(body) AS messages, count(DISTINCT user_id) AS chatters,
+       avg(compound) FILTER (WHERE body IS NOT NULL) AS mean_compound
+FROM sc WHERE known_vod IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2
+""")
+
+SUBSCRIBER_VERSION_MIX_SQL = _scored_comments_sql("""
+SELECT streamer_id, list_min(list_transform(list_filter(badges, lambda b: b._id = 'subscriber'), lambda b: b.version))
+         AS subscriber_version,
+       count(body) AS messages, avg(compound) FILTER (WHERE body IS NOT NULL) AS mean_compound
+FROM sc WHERE known_vod IS NOT NULL GROUP BY 1, 2
+""")
+
+LANGUAGE_SENTIMENT_SQL = _scored_comments_sql("""
+SELECT language, count(DISTINCT content_id) AS vods, count(*) AS messages, avg(compound) AS mean_compound
+FROM sc WHERE known_vod IS NOT NULL AND body IS NOT NULL GROUP BY 1
+""")
+
+CHATTER_PROFILE_SQL = _scored_comments_sql("""
+SELECT user_id, count(*) AS comments, count(DISTINCT content_id) AS vods, count(DISTINCT channel_id) AS channels,
+       count(*) FILTER (WHERE state = 'deleted') AS deleted,
+       avg(compound) FILTER (WHERE body IS NOT NULL) AS mean_compound,
+       arg_max_null(user_name, (created_at IS NOT NULL, created_at, user_name IS NOT NULL, user_name)) AS latest_name
+FROM sc WHERE user_id IS NOT NULL GROUP BY 1
+""")
+
+POSITIVE_MINUTES_SQL = _scored_comments_sql("""
+, per AS (SELECT content_id, date_trunc('minute', ts) AS minute, count(*) AS messages, avg(compound) AS mean_compound
+          FROM sc WHERE ts IS NOT NULL AND body IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 10)
+SELECT content_id AS vod_id, CAST(rnk AS INTEGER) AS rank, minute, messages, mean_compound FROM (
+  SELECT *, row_number() OVER (PARTITION BY content_id ORDER BY mean_compound DESC, minute) AS rnk FROM per
+) WHERE rnk <= 3
+""")
+
+SLIDING_MOOD_SQL = _scored_comments_sql("""
+, w AS (SELECT content_id, date_trunc('minute', ts) - INTERVAL (k) MINUTE AS window_start, compound
+        FROM sc, (SELECT unnest(range(0, 5)) AS k) ks WHERE ts IS NOT NULL AND body IS NOT NULL)
+SELECT content_id AS vod_id, window_start, count(*) AS messages, avg(compound) AS mean_compound FROM w GROUP BY 1, 2
+""")

@@ -235,3 +235,91 @@ def pivot_scores(long: DataFrame, key: str = "body", name: str = "name", value:
         .agg(F.max(F.col(value).try_cast("double")))
         .select(key, *[F.col(s).cast("double").alias(s) for s in SCORES])
     )
+
+
+# Reference SQL (DuckDB dialect) of the scoring rules. ``scored_texts_cte(source)`` scores
+# the distinct non-null ``body`` values of the relation ``source``; the CTE ``scores``
+# holds ``body, compound, negative, neutral, positive``.
+def scored_texts_cte(source: str) -> str:
+    from chatlens.functions.text import tokens_sql
+
+    return f"""
+texts AS (SELECT DISTINCT body FROM {source} WHERE body IS NOT NULL),
+words AS (
+  SELECT word,
+         CASE WHEN max(boost) IS NOT NULL THEN 0.0 ELSE coalesce(max(valence), 0.0) END AS valence,
+         max(boost) AS boost, coalesce(bool_or(negates), false) AS negates
+  FROM (
+    SELECT lower(token) AS word, CAST(valence AS DOUBLE) AS valence, CAST(NULL AS DOUBLE) AS boost, false AS negates
+    FROM lexicon
+    UNION ALL
+    SELECT lower(token), NULL,
+           CASE kind WHEN 'booster_up' THEN {BOOSTER_UP} WHEN 'booster_down' THEN {BOOSTER_DOWN} END,
+           kind = 'negator'
+    FROM modifiers
+  ) GROUP BY word
+),
+meta AS (
+  SELECT body, toks, len(toks) AS n,
+         len(list_filter(toks, lambda t: t = upper(t) AND t <> lower(t))) AS n_caps,
+         coalesce(list_position(list_transform(toks, lambda t: lower(t)), 'but'), 0) AS but_pos,
+         least(length(body) - length(replace(body, '!', '')), {MAX_EXCLAMATIONS}) * {EXCLAMATION}
+           + CASE WHEN length(body) - length(replace(body, '?', '')) > 3 THEN {QUESTION_LARGE}
+                  WHEN length(body) - length(replace(body, '?', '')) > 1
+                    THEN (length(body) - length(replace(body, '?', ''))) * {QUESTION_SMALL}
+                  ELSE 0.0 END AS p
+  FROM (SELECT body, {tokens_sql("body")} AS toks FROM texts)
+),
+pos AS (SELECT body, toks, n, n_caps, but_pos, unnest(generate_series(1, len(toks))) AS i FROM meta),
+j AS (
+  SELECT pos.*, toks[i] AS tok, coalesce(a.valence, 0.0) AS val,
+         m1.boost AS b1, coalesce(m1.negates, false) AS n1,
+         m2.boost AS b2, coalesce(m2.negates, false) AS n2,
+         m3.boost AS b3, coalesce(m3.negates, false) AS n3
+  FROM pos
+  LEFT JOIN words a ON a.word = lower(toks[i])
+  LEFT JOIN words m1 ON i > 1 AND m1.word = lower(toks[i - 1])
+  LEFT JOIN words m2 ON i > 2 AND m2.word = lower(toks[i - 2])
+  LEFT JOIN words m3 ON i > 3 AND m3.word = lower(toks[i - 3])
+),
+va AS (
+  SELECT *, CASE WHEN n_caps > 0 AND n_caps < n AND tok = upper(tok) AND tok <> lower(tok) AND val <> 0
+                 THEN val + sign(val) * {CAPS_BOOST} ELSE val END AS v0 FROM j
+),
+v1 AS (SELECT *, CASE WHEN v0 = 0 THEN v0 WHEN b1 IS NOT NULL THEN v0 + sign(v0) * b1 * {BOOSTER_DECAY[0]}
+                      WHEN n1 THEN v0 * {NEGATION} ELSE v0 END AS w1 FROM va),
+v2 AS (SELECT *, CASE WHEN w1 = 0 THEN w1 WHEN b2 IS NOT NULL THEN w1 + sign(w1) * b2 * {BOOSTER_DECAY[1]}
+                      WHEN n2 THEN w1 * {NEGATION} ELSE w1 END AS w2 FROM v1),
+v3 AS (SELECT *, CASE WHEN w2 = 0 THEN w2 WHEN b3 IS NOT NULL THEN w2 + sign(w2) * b3 * {BOOSTER_DECAY[2]}
+                      WHEN n3 THEN w2 * {NEGATION} ELSE w2 END AS w3 FROM v2),
+vb AS (SELECT body, CASE WHEN but_pos > 0 AND i < but_pos THEN w3 * {BUT_BEFORE}
+                         WHEN but_pos > 0 AND i > but_pos THEN w3 * {BUT_AFTER} ELSE w3 END AS v FROM v3),
+sums AS (
+  SELECT body, sum(v) AS s, coalesce(sum(v + 1) FILTER (WHERE v > 0), 0.0) AS pp,
+         coalesce(sum(1 - v) FILTER (WHERE v < 0), 0.0) AS nn, count(*) FILTER (WHERE v = 0) AS zz
+  FROM vb GROUP BY body
+),
+fin AS (
+  SELECT m.body, m.p, coalesce(s.s, 0.0) AS s0, coalesce(s.pp, 0.0) AS pp0, coalesce(s.nn, 0.0) AS nn0,
+         CAST(coalesce(s.zz, 0) AS DOUBLE) AS zz
+  FROM meta m LEFT JOIN sums s USING (body)
+),
+fin2 AS (
+  SELECT body, zz, s0 + sign(round(s0, {EXACT_DIGITS})) * p AS s,
+         CASE WHEN round(pp0, {EXACT_DIGITS}) > round(nn0, {EXACT_DIGITS}) THEN pp0 + p ELSE pp0 END AS pp,
+         CASE WHEN round(nn0, {EXACT_DIGITS}) > round(pp0, {EXACT_DIGITS}) THEN nn0 + p ELSE nn0 END AS nn
+  FROM fin
+),
+scores AS (
+  SELECT body, s / sqrt(s * s + {ALPHA}) AS compound,
+         CASE WHEN pp + nn + zz > 0 THEN nn / (pp + nn + zz) ELSE 0.0 END AS negative,
+         CASE WHEN pp + nn + zz > 0 THEN zz / (pp + nn + zz) ELSE 0.0 END AS neutral,
+         CASE WHEN pp + nn + zz > 0 THEN pp / (pp + nn + zz) ELSE 0.0 END AS positive
+  FROM fin2
+)"""
+
+
+CHAT_BODIES_CTE = """
+bodies AS (SELECT struct_extract(message, 'body') AS body FROM chat_comments)"""
+
+DISTINCT_TEXT_SCORES_SQL = "WITH" + CHAT_BODIES_CTE + "," + scored_texts_cte("bodies") + "\nSELECT * FROM scores"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatlens.functions import text as T
+from chatlens.functions.text import tokens_sql
 from chatlens.functions.time import instant
 from chatlens.operators.activity import comments_once, token_rows, with_channel, with_compound
 from chatlens.operators.sessions import gap_sessions
@@ -151,17 +152,6 @@ SELECT content_id AS vod_id, user_id, body, min(ts) AS burst_start, max(ts) AS b
 FROM n GROUP BY content_id, user_id, body, sid HAVING count(*) >= 3
 """
 
-# Rule-1 tokens of a text column in DuckDB: white-space pieces, ASCII punctuation stripped
-# from both ends unless fewer than two characters remain, then pieces shorter than two
-# characters dropped.
-def tokens_sql(text: str) -> str:
-    strip = "regexp_replace(p, '^[[:punct:]]+|[[:punct:]]+$', '', 'g')"
-    return (
-        f"list_filter(list_transform(regexp_split_to_array({text}, '[ \\t\\n\\x0B\\f\\r]+'), "
-        f"lambda p: CASE WHEN length({strip}) >= 2 THEN {strip} ELSE p END), lambda t: length(t) >= 2)"
-    )
-
-
 TOKEN_ROWS_CTE = """
 WITH c AS (
   SELECT DISTINCT ON (_id) _id, content_id, struct_extract(message, 'body') AS body FROM chat_comments
