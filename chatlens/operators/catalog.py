@@ -273,3 +273,8 @@ SELECT CAST(row_number() OVER (ORDER BY CAST(created_at AS TIMESTAMPTZ) DESC, CA
 FROM (SELECT DISTINCT id, user_id, created_at FROM videos) v JOIN watched w ON v.user_id = w.channel_id
 ORDER BY rank LIMIT 10
 """
+
+MARKS_DOCUMENT_STATES_SQL = """
+SELECT lower(streamer_id) AS streamer_id, CAST(max(CAST(last_vod_id AS BIGINT)) AS VARCHAR) AS last_vod_id
+FROM vod_marks GROUP BY 1
+"""

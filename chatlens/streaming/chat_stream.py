@@ -140,3 +140,7 @@ def comment_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the landed table: one row per comment id.
+LANDED_COMMENTS_SQL = "SELECT DISTINCT ON (_id) * FROM chat_comments"
