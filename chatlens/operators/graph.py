@@ -251,3 +251,19 @@ def chatter_communities(comments: DataFrame, videos: DataFrame, rounds: int = 8)
     people = labels.where(~F.col("node").startswith("vod:"))
     sizes = people.groupBy("label").agg(F.count("*").alias("size"))
     return people.join(sizes, "label").select(F.col("node").alias("user_id"), F.col("label").alias("community"), "size")
+
+
+# Reference SQL (DuckDB dialect) for channel pairs sharing chatters; a plain self-join of
+# the audiences, fine for checking small tables.
+SHARED_AUDIENCE_SQL = """
+WITH v AS (SELECT DISTINCT id, user_id AS streamer_id FROM videos),
+aud AS (SELECT DISTINCT v.streamer_id, struct_extract(c.commenter, '_id') AS user_id
+        FROM chat_comments c JOIN v ON c.content_id = v.id WHERE struct_extract(c.commenter, '_id') IS NOT NULL),
+sizes AS (SELECT streamer_id, count(*) AS audience FROM aud GROUP BY 1),
+pairs AS (SELECT a.streamer_id AS streamer_a, b.streamer_id AS streamer_b, count(*) AS shared
+          FROM aud a JOIN aud b ON a.user_id = b.user_id AND a.streamer_id < b.streamer_id GROUP BY 1, 2)
+SELECT streamer_a, streamer_b, shared, sa.audience AS audience_a, sb.audience AS audience_b,
+       shared / (sa.audience + sb.audience - shared) AS jaccard
+FROM pairs JOIN sizes sa ON sa.streamer_id = streamer_a JOIN sizes sb ON sb.streamer_id = streamer_b
+WHERE shared >= 5
+"""

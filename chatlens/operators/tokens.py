@@ -197,3 +197,26 @@ m AS (SELECT streamer_id, user_id, lower(regexp_replace(substr(piece, 2), '[[:pu
 SELECT streamer_id, user_id, mentioned_login, count(*) AS mentions FROM m
 WHERE length(mentioned_login) > 0 GROUP BY 1, 2, 3
 """
+
+
+def _token_valence_sql() -> str:
+    from chatlens.operators.sentiment import scored_texts_cte
+
+    return (
+        "WITH cm AS (SELECT DISTINCT ON (_id) _id, struct_extract(message, 'body') AS body FROM chat_comments),"
+        + scored_texts_cte("cm")
+        + """,
+known AS (SELECT lower(token) AS token FROM lexicon UNION SELECT lower(token) FROM modifiers),
+uses AS (SELECT DISTINCT _id, body, lower(unnest(@TOKENS@)) AS token FROM cm WHERE body IS NOT NULL),
+per AS (
+  SELECT token, count(*) AS comments, avg(compound) AS mean_compound
+  FROM uses JOIN scores USING (body) WHERE token NOT IN (SELECT token FROM known) GROUP BY 1
+)
+SELECT token, comments, mean_compound, greatest(-4.0, least(4.0, 4 * mean_compound)) AS estimated_valence
+FROM per WHERE comments >= 50
+""".replace("@TOKENS@", tokens_sql("body"))
+    )
+
+
+# Reference SQL (DuckDB dialect) for valence estimates of tokens outside the lexicon.
+TOKEN_VALENCE_SQL = _token_valence_sql()
