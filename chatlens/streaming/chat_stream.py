@@ -116,7 +116,7 @@ class ChatStream:
                 .parquet(self.view_path(view))
             )
 
-    def run(self, source: DataFrame, checkpoint: str, max_files: int | None = None) -> None:
+    def run(self, source: DataFrame, checkpoint: str) -> None:
         """Process everything available in ``source`` (a streaming DataFrame) and stop."""
         q = (
             source.writeStream.foreachBatch(self.process)
