@@ -124,8 +124,12 @@ def follow_chains(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     means it is broken.
     """
     shared_dir(links.sparkSession)
+    # The links are read by every round below; keep one parsed copy.
+    links = links.checkpoint()
     longest = links.groupBy("vod_id").count().agg(F.max("count")).first()[0] or 1
-    rounds = max(1, math.ceil(math.log2(longest + 1)) + 1)
+    # Jump tables J_0..J_R reach every position up to 2^(R+1) - 1 >= longest, which also
+    # reaches the first repeated position of any loop among a VOD's pages.
+    rounds = max(0, math.ceil(math.log2(longest + 1)) - 1)
 
     nodes = links.select("vod_id", "cur")
     step = links.where(~_ends(F.col("nxt"))).select("vod_id", "cur", F.col("nxt").alias("to"))
