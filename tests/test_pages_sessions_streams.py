@@ -144,3 +144,50 @@ def test_fetch_follows_cursors(spark):
     ]
     one = spark.createDataFrame([("v4",)], "vod_id string")
     assert fetch_comment_pages(one, FakeService(), partitions=1, backoff=0).count() == 1
+
+
+def test_random_chains_match_a_sequential_walk(spark):
+    rnd = random.Random(3)
+    rows, expected, pid = [], {}, 0
+    for v in range(30):
+        vod = f"r{v}"
+        n = rnd.randint(1, 40)
+        cursors = [None] + [f"{vod}c{i}" for i in range(1, n)]
+        nexts = cursors[1:] + [rnd.choice([None, ""])]
+        kind = rnd.choice(["ok", "ok", "loop", "gap"])
+        if kind == "loop":
+            nexts[-1] = rnd.choice(cursors[1:] or [f"{vod}c0"]) if n > 1 else f"{vod}self"
+            if n == 1:
+                cursors.append(f"{vod}self")
+                nexts.append(f"{vod}self")
+        missing = rnd.randrange(1, n) if kind == "gap" and n > 1 else None
+        for i, (cur, nxt) in enumerate(zip(cursors, nexts)):
+            if i == missing:
+                continue
+            for _ in range(rnd.choice([1, 1, 2])):
+                pid += 1
+                rows.append(page(pid, vod, cur, nxt, [f"{vod}-{i}"]))
+        pid += 1
+        rows.append(page(pid, vod, f"{vod}stray", None, [f"{vod}-stray"]))
+        # Sequential walk from the first page.
+        links = {c: x for c, x in zip(cursors, nexts)}
+        if missing is not None:
+            links.pop(cursors[missing])
+        seen, cur, order, ok = set(), None, [], True
+        while True:
+            if cur not in links:
+                ok = False
+                break
+            if cur in seen:
+                ok = False
+                break
+            seen.add(cur)
+            order.append(cursors.index(cur))
+            cur = links[cur]
+            if cur is None or cur == "":
+                break
+        expected[vod] = [(vod, k, f"{vod}-{i}") for k, i in enumerate(order)] if ok else []
+    pages = spark.createDataFrame(rows, PAGES)
+    comments, _ = P.decode_comment_pages(pages)
+    got = sorted((r.vod_id, r.page_no, r._id) for r in comments.collect())
+    assert got == sorted(x for rows_ in expected.values() for x in rows_)
