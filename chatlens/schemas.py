@@ -128,3 +128,31 @@ REPORT = T.StructType(
 )
 
 MARKS = T.StructType([T.StructField("login", S), T.StructField("last_vod_id", T.LongType())])
+
+PAGES = T.StructType(
+    [
+        T.StructField("page_id", T.LongType()),
+        T.StructField("endpoint", S),
+        T.StructField("request_key", S),
+        T.StructField("cursor", S),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", S),
+    ]
+)
+WATCHLIST = T.StructType([T.StructField("line", S)])
+VOD_MARKS = T.StructType([T.StructField("streamer_id", S), T.StructField("last_vod_id", S)])
+LEXICON = T.StructType([T.StructField("token", S), T.StructField("valence", T.DoubleType())])
+MODIFIERS = T.StructType([T.StructField("token", S), T.StructField("kind", S)])
+
+# Declared schema of each input table, so reading a table never infers one.
+TABLE_SCHEMAS = {
+    "streamers": USER,
+    "videos": VIDEO,
+    "chat_comments": COMMENT,
+    "api_pages": PAGES,
+    "watchlist": WATCHLIST,
+    "vod_marks": VOD_MARKS,
+    "lexicon": LEXICON,
+    "modifiers": MODIFIERS,
+}

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatlens.schemas import TABLE_SCHEMAS
+
 TABLES = (
     "streamers",
     "videos",
@@ -21,8 +23,10 @@ TABLES = (
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """One table of ``folder``, read with its declared schema (no inference job)."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = TABLE_SCHEMAS.get(name)
+    return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
 
 
 class Tables:

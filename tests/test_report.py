@@ -128,3 +128,26 @@ def test_report_plan_has_no_python_and_two_exchanges(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert df.columns == [f.name for f in schemas.REPORT.fields]
+
+
+def test_report_starts_no_job_while_built(spark, sf001):
+    sc = spark.sparkContext
+    sc.setJobGroup("building-report", "constructing the plan only")
+    try:
+        report.chat_sentiment_report(spark, sf001)
+        assert list(sc.statusTracker().getJobIdsForGroup("building-report")) == []
+    finally:
+        sc.setJobGroup("", "")
+
+
+def test_report_ignores_duplicates_and_partitioning(spark, odd_tables):
+    t = odd_tables
+    words = sentiment.word_table(t.lexicon, t.modifiers)
+    comments = t.chat_comments
+    base = sorted(map(tuple, sentiment_report(comments, t.videos, words).collect()))
+    doubled = comments.unionByName(comments).repartition(7)
+    again = sorted(map(tuple, sentiment_report(doubled, t.videos.unionByName(t.videos), words).collect()))
+    assert len(base) == len(again)
+    for a, b in zip(base, again):
+        assert a[:5] == b[:5]
+        assert all(math.isclose(x, y, abs_tol=1e-12) for x, y in zip(a[5:], b[5:]))
