@@ -240,3 +240,8 @@ FROM per WHERE comments >= 50
 
 # Reference SQL (DuckDB dialect) for valence estimates of tokens outside the lexicon.
 TOKEN_VALENCE_SQL = _token_valence_sql()
+
+FREQUENT_TOKENS_SQL = TOKEN_ROWS_CTE + """
+, counts AS (SELECT token, count(*) AS occurrences FROM tok GROUP BY 1)
+SELECT token, occurrences FROM counts WHERE occurrences > (SELECT sum(occurrences) FROM counts) * 0.00075
+"""
