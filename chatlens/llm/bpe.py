@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.textarrays import byte_values, flat_text, range_hashes, text_chunks
 
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 12 << 20
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: The endings that the split pattern cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
