@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.textarrays import byte_values, flat_text, range_hashes, text_chunks
+from chatlens.llm.textarrays import byte_values, flat_bytes, range_hashes, text_chunks
 
 BLOCK_BYTES = 12 << 20
 LETTER, NUMBER, SPACE, OTHER = range(4)
@@ -307,7 +307,7 @@ def encoded_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = flat_text(batch.column(1).cast(pa.large_binary()).view(pa.large_string()))
+            data, offsets = flat_bytes(batch.column(1))
             lists = pa.LargeListArray.from_arrays(pa.array(offsets // 4), pa.array(data.view("<i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists.cast(pa.list_(pa.int32()))], names=["doc_id", "ids"])
 

@@ -244,6 +244,9 @@ def kept_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """The documents that the rules keep, unchanged."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     known = labels.select("doc_id", "quality").where("doc_id is not null").dropDuplicates(["doc_id"])
-    rules = learn_rules(text_statistics(docs.select("doc_id", "text").join(known, "doc_id")))
+    rules = learn_rules(text_statistics(docs.select("doc_id", "text").join(known, "doc_id")).checkpoint())
     rows = text_statistics(docs.select(F.struct("*").alias("_document"), "text"))
-    return rows.where(verdict(rules)).select("_document.*")
+    # The row number keeps the filter above the statistics; pushed below them, it would repeat
+    # their expressions for every condition of every rule.
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    return rows.where(verdict(rules) & (F.col("_row") >= 0)).select("_document.*")

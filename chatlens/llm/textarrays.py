@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BLANKS = (9, 10, 11, 12, 13, 32)
 _powers: dict[str, np.ndarray] = {}
@@ -62,9 +62,14 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
 
 def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its row offsets; null counts as empty."""
-    column = column.cast(pa.large_string())
+    return flat_bytes(column.cast(pa.large_string()).cast(pa.large_binary()))
+
+
+def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column and its row offsets; null counts as empty."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.zeros(0, np.uint8)
