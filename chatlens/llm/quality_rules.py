@@ -124,7 +124,7 @@ def learn_rules(
     all labelled rows; only the counts by feature and bin reach the driver."""
     names = list(FEATURES)
     values = [F.expr(FEATURES[name]).alias(name) for name in names]
-    rows = labelled.where(F.col(label).isin(0, 1) & ~base_failed()).withColumn("_grow", F.pmod(F.xxhash64(*STATISTICS), F.lit(3)) != 0)
+    rows = labelled.where(F.col(label).isin(0, 1) & ~base_failed()).withColumn("_grow", F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) != 0)
     cuts = rows.select(values).agg(
         *(F.percentile_approx(name, [k / bins for k in range(1, bins)], 2000).alias(name) for name in names)
     ).first()
