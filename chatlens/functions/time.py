@@ -25,14 +25,19 @@ def floor_to(ts: Column, seconds: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)
 
 
+def _utc_day(ts: Column) -> Column:
+    """Whole days since 1970-01-01, whatever the session time zone."""
+    return F.floor(F.unix_seconds(ts) / 86400).cast("int")
+
+
 def utc_date(ts: Column) -> Column:
-    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+    return F.date_from_unix_date(_utc_day(ts))
 
 
 def utc_hour(ts: Column) -> Column:
-    return F.hour(F.to_utc_timestamp(ts, F.current_timezone()))
+    return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
 
 
 def iso_weekday(ts: Column) -> Column:
-    """1 = Monday .. 7 = Sunday, of the UTC date."""
-    return ((F.dayofweek(utc_date(ts)) + 5) % 7) + 1
+    """1 = Monday .. 7 = Sunday, of the UTC date. Day 0 was a Thursday."""
+    return F.pmod(_utc_day(ts) + 3, F.lit(7)) + 1

@@ -10,6 +10,7 @@ channels, not by how much anyone chats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -56,17 +57,21 @@ def audience_overlap(comments: DataFrame, videos: DataFrame, min_shared: int = 5
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``node, component`` (smallest node id of its component) by min-label propagation
-    over undirected ``edges (a, b)``; each round is a join and an aggregate, and the
-    labels are checkpointed so the lineage stays one round deep."""
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``node, component`` (smallest node id of its component) over undirected ``edges (a, b)``.
+
+    Each round gives every node the smallest label of its neighbours and then that label's own
+    label, so long chains shrink quickly. Rounds go on until no label changes; labels are
+    checkpointed, so the lineage stays one round deep."""
     shared_dir(nodes.sparkSession)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
     labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        near = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        further = labels.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        new = near.join(further, "label", "left").select("node", F.least("label", "_next").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         labels = new
         if changed.isEmpty():
@@ -143,7 +148,7 @@ def channel_moves(comments: DataFrame, videos: DataFrame, partitions: int | None
     return moves.groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Random-surfer rank ``node, rank`` over weighted ``edges (src, dst, weight)``:
     r(v) = (1-d)/n + d * (sum_u r(u) w(u,v) / W(u) + D/n), D the rank of nodes without
     out-edges. Iterated to a fixed point. Each round runs one job that yields both the
@@ -162,7 +167,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = flags.select("node", "_dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
     dangling = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
     cached = []
-    for i in range(max_rounds):
+    for i in count():
         # One pass over the ranks: each node's own row plus its contributions along its
         # out-edges, summed per receiving node (the ranks are read once per round).
         spread = ranks.join(norm.withColumnRenamed("src", "node"), "node", "left")

@@ -85,33 +85,17 @@ def chatter_sessions(comments: DataFrame, gap_seconds: int = 600) -> DataFrame:
     )
 
 
-def approx_distinct_chatters(comments: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct_chatters(comments: DataFrame, precision: int = 14) -> DataFrame:
     """Exact comment count and an estimate of distinct chatters per VOD.
 
-    A HyperLogLog++ sketch per VOD (merged map-side, a few kilobytes per VOD) gives the
-    estimate; its error is far inside 5% for large audiences but can reach one chatter
-    when two ids share a register, which is more than 5% of a tiny audience. VODs whose
-    estimate is below ``exact_below`` are therefore counted exactly from their distinct
-    (VOD, chatter) pairs, at most ``exact_below`` or so per VOD.
-    """
-    c = comments.select("_id", "content_id", F.col("commenter._id").alias("user_id"))
-    est = c.groupBy(F.col("content_id").alias("vod_id")).agg(
-        F.count_distinct("_id").alias("exact_comments"),
-        F.approx_count_distinct("user_id", rsd).alias("_est"),
-    )
-    small = est.where(F.col("_est") < exact_below).select("vod_id")
-    pairs = c.where(F.col("user_id").isNotNull()).select(F.col("content_id").alias("vod_id"), "user_id")
-    exact = (
-        pairs.join(small, "vod_id", "left_semi").distinct().groupBy("vod_id").agg(F.count("*").alias("_exact"))
-    )
-    out = est.join(exact, "vod_id", "left")
-    return out.select(
-        "vod_id",
-        "exact_comments",
-        F.when(F.col("_est") < exact_below, F.coalesce(F.col("_exact"), F.lit(0)))
-        .otherwise(F.col("_est"))
-        .cast("double")
-        .alias("approx_chatters"),
+    One sketch per VOD with ``2**precision`` registers gives the estimate for every audience.
+    Sketches are built and merged apart from the exact count, so each task sends one for each
+    VOD, not one for each comment."""
+    c = comments.select("_id", F.col("content_id").alias("vod_id"), F.col("commenter._id").alias("user_id"))
+    exact = c.groupBy("vod_id").agg(F.count_distinct("_id").alias("exact_comments"))
+    sketches = c.where(F.col("user_id").isNotNull()).groupBy("vod_id").agg(F.hll_sketch_agg("user_id", precision).alias("_sketch"))
+    return exact.join(sketches, "vod_id", "left").select(
+        "vod_id", "exact_comments", F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("double").alias("approx_chatters")
     )
 
 

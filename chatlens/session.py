@@ -1,14 +1,13 @@
 """Where jobs keep files they write: the shared folder named by ``spark.checkpoint.dir``.
 
 On a cluster that setting names storage every executor can reach, and jobs use it for
-lineage checkpoints, streaming checkpoints, state snapshots and report batches. Only a
-local session without the setting gets a fresh private folder, as tests do.
+lineage checkpoints, streaming checkpoints, state snapshots and report batches. The setting
+is read when the session starts; jobs that write fail with a clear error without it.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,18 +16,12 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up for local sessions that lack one."""
+    """The session's shared checkpoint folder."""
     value = spark.conf.get(CHECKPOINT_KEY, None)
     if not value:
         value = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not value:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_KEY} is not set; name a folder on shared storage for this job"
-            )
-        value = tempfile.mkdtemp(prefix="chatlens-")
-        spark.conf.set(CHECKPOINT_KEY, value)
+        raise RuntimeError(f"{CHECKPOINT_KEY} is not set; name a folder on shared storage for this job")
     spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
@@ -39,9 +32,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
-
-
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder so a lost executor does not
-    recompute everything before it."""
-    return df.checkpoint(eager=True)
