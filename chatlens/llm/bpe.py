@@ -19,7 +19,7 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.textarrays import byte_values, flat_bytes, range_hashes, text_chunks
+from chatlens.llm.textarrays import byte_values, range_hashes, text_chunks
 
 BLOCK_BYTES = 12 << 20
 LETTER, NUMBER, SPACE, OTHER = range(4)
@@ -227,8 +227,17 @@ def picked(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[
     return values[steps + np.repeat(bounds[chosen] - (ends - sizes), sizes)], ends
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, shards: int | None = None) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Token ids of every text: ``doc_id`` and ``ids`` (little-endian unsigned 32-bit)."""
+    return _encoded(docs, vocabulary, {"ids": ("binary", pa.binary())}, lambda ids: (ids.tobytes(),))
+
+
+def _encoded(
+    docs: DataFrame, vocabulary: Vocabulary, columns: dict[str, tuple[str, pa.DataType]],
+    told: Callable[[np.ndarray], tuple], shards: int | None = None,
+) -> DataFrame:
+    """doc_id and what ``told`` makes of the ids of every text. It runs where the ids are joined,
+    so a task needs no second Python process and ids do not travel further than they must."""
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_type = docs.schema["doc_id"].dataType
     words = _blocks(docs, vocabulary, shards, want_words=True).repartition(shards, "shard")
@@ -259,11 +268,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shards: int | None = None) -
                 ends = np.cumsum(own)
                 steps = np.arange(ends[-1] if count else 0) + np.repeat(begin[chosen] - (ends - own), own)
                 keys.append(key)
-                out.append(ids[steps].astype("<u4").tobytes())
-        return pa.table({"doc_id": pa.array(keys, left.schema.field("keys").type.value_type), "ids": pa.array(out, pa.binary())})
+                out.append(told(ids[steps].astype("<u4")))
+        made = {name: pa.array([row[k] for row in out], kind) for k, (name, (_, kind)) in enumerate(columns.items())}
+        return pa.table({"doc_id": pa.array(keys, left.schema.field("keys").type.value_type), **made})
 
     pairs = texts.groupBy("block").cogroup(_encoded_words(words, vocabulary.source).groupBy("block"))
-    return pairs.applyInArrow(join, f"doc_id {key_type.simpleString()}, ids binary")
+    kinds = "".join(f", {name} {kind}" for name, (kind, _) in columns.items())
+    return pairs.applyInArrow(join, f"doc_id {key_type.simpleString()}{kinds}")
 
 
 def decoded(ids: np.ndarray, vocabulary: Vocabulary) -> str:
@@ -272,22 +283,15 @@ def decoded(ids: np.ndarray, vocabulary: Vocabulary) -> str:
     return data.tobytes().decode("utf-8", "replace")
 
 
-def with_digests(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """doc_id, number of ids, and digests of the ids and of the text decoded from them."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for ids in batch.column(1):
-                data = ids.as_py()
-                text = decoded(np.frombuffer(data, "<u4"), vocabulary).encode()
-                rows.append((len(data) // 4, hashlib.sha256(data).hexdigest(), hashlib.sha256(text).hexdigest()))
-            counts, of_ids, of_text = zip(*rows) if rows else ((), (), ())
-            arrays = [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())]
-            yield pa.RecordBatch.from_arrays(arrays, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+    def told(ids: np.ndarray) -> tuple:
+        text = decoded(ids, vocabulary).encode()
+        return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(text).hexdigest()
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    columns = {"n_tokens": ("long", pa.int64()), "ids_sha256": ("string", pa.string()), "decoded_sha256": ("string", pa.string())}
+    return _encoded(docs, vocabulary, columns, told)
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -297,19 +301,10 @@ def tokenizer_path(path: str | None = None) -> str:
 
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, as counts and digests."""
-    vocabulary = Vocabulary.read(tokenizer_path(tokenizer))
-    return with_digests(encode(spark.read.parquet(f"{folder}/documents.parquet"), vocabulary), vocabulary)
+    return token_digests(spark.read.parquet(f"{folder}/documents.parquet"), Vocabulary.read(tokenizer_path(tokenizer)))
 
 
 def encoded_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """doc_id and the token ids of every document as an array."""
-    rows = encode(docs, Vocabulary.read(tokenizer_path(tokenizer)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = flat_bytes(batch.column(1))
-            lists = pa.LargeListArray.from_arrays(pa.array(offsets // 4), pa.array(data.view("<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists.cast(pa.list_(pa.int32()))], names=["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>")
+    columns = {"ids": ("array<int>", pa.list_(pa.int32()))}
+    return _encoded(docs, Vocabulary.read(tokenizer_path(tokenizer)), columns, lambda ids: (ids.view("<i4"),))
