@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 WALKS = 2
 SAMPLES = 64
 BAND = 8
-PERIOD = 1024  # steps after which the shared random bits repeat
+PERIOD = 256  # steps after which the shared random bits repeat; a step fits in one byte
 
 
 class _Walk:
@@ -55,8 +55,8 @@ class _Walk:
         self.records = records
 
     def samples(self, text: bytes) -> bytes:
-        entered = np.fromiter(map(itemgetter(256), accumulate(text, getitem, initial=self.first)), np.int64, len(text) + 1)
-        waits = np.diff(entered) % PERIOD
+        entered = bytes(map(itemgetter(256), accumulate(text, getitem, initial=self.first)))
+        waits = np.diff(np.frombuffer(entered, np.uint8).astype(np.int64)) % PERIOD
         waits[waits == 0] = PERIOD
         ends = np.cumsum(waits)
         chosen = (self.records < ends[-1]).sum(axis=1) - 1
