@@ -120,8 +120,7 @@ CONTROLS = (
 # An escaped control string has a backslash after its first character; one that already had
 # backslashes there gets one more, so taking one away restores every text.
 _ADD = re.compile("|".join(f"{re.escape(c[0])}(?=\\\\*{re.escape(c[1:])})" for c in CONTROLS))
-_TAKE = re.compile("|".join(f"(?<={re.escape(c[0])})\\\\(?=\\\\*{re.escape(c[1:])})" for c in CONTROLS))
-_TURN = re.compile(f"{re.escape(START)}(.*?){re.escape(MIDDLE)}(.*?){re.escape(END)}", re.S)
+_TAKE = re.compile("|".join(f"{re.escape(c[0])}\\\\(?=\\\\*{re.escape(c[1:])})" for c in CONTROLS))
 
 
 def escape(text: str) -> str:
@@ -129,7 +128,7 @@ def escape(text: str) -> str:
 
 
 def unescape(text: str) -> str:
-    return _TAKE.sub("", text)
+    return _TAKE.sub(lambda found: found[0][0], text)
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[int]]:
@@ -146,7 +145,8 @@ def render(turns: list[tuple[str, str]]) -> tuple[str, list[int]]:
 
 def read_back(formatted: str) -> list[tuple[str, str]]:
     """The turns of a formatted text."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    turns = (turn.removeprefix(START).split(MIDDLE) for turn in formatted.split(END)[:-1])
+    return [(unescape(role), unescape(text)) for role, text in turns]
 
 
 def under_loss(formatted: str, spans: list[int]) -> str:
