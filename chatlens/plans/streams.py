@@ -2,8 +2,9 @@
 
 Each job reads the comments as a file stream, runs until everything available is
 processed (``availableNow``), and returns its maintained table. State (the landed
-comments, the views and the stream checkpoint) lives in a new folder under the shared
-folder; rerunning a job on the same folder resumes from its checkpoint.
+comments, the views and the stream checkpoint) lives in the folder ``store``; a job started
+again with the same ``store`` resumes there. Without one, a job starts in a new folder under
+the shared folder.
 """
 
 from __future__ import annotations
@@ -32,51 +33,51 @@ def _result(stream: ChatStream, view: View, empty: DataFrame) -> DataFrame:
     return out if out is not None else empty.limit(0)
 
 
-def stream_ingest_comments(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_comments(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Land the comment stream once per comment id; return the landed table."""
-    return run_views(spark, folder, "stream_ingest_comments", []).landed()
+    return run_views(spark, folder, "stream_ingest_comments", [], store).landed()
 
 
-def stream_chat_rate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_chat_rate(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per-minute comments and chatters per VOD, kept current over the stream."""
     view = View("chat_rate", activity.chat_rate_per_minute)
-    s = run_views(spark, folder, "stream_chat_rate", [view])
+    s = run_views(spark, folder, "stream_chat_rate", [view], store)
     return _result(s, view, activity.chat_rate_per_minute(s.landed()))
 
 
-def stream_user_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_metrics(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """The per-chatter sentiment report, merged per VOD as comments stream in."""
     t = Tables(spark, folder)
     words = word_table(t.lexicon, t.modifiers)
     view = View("user_metrics", lambda c: sentiment_report(c, t.videos, words))
-    s = run_views(spark, folder, "stream_user_metrics", [view])
+    s = run_views(spark, folder, "stream_user_metrics", [view], store)
     return _result(s, view, sentiment_report(s.landed(), t.videos, words))
 
 
-def stream_sentiment_windows(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sentiment_windows(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Chat mood per VOD over five-minute windows sliding by one minute."""
     t = Tables(spark, folder)
     words = word_table(t.lexicon, t.modifiers)
     view = View("sentiment_windows", lambda c: activity.sentiment_windows(c, words))
-    s = run_views(spark, folder, "stream_sentiment_windows", [view])
+    s = run_views(spark, folder, "stream_sentiment_windows", [view], store)
     return _result(s, view, activity.sentiment_windows(s.landed(), words))
 
 
-def stream_chatter_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_chatter_sessions(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Chatter sessions per VOD with a ten-minute gap, late comments merged in."""
     view = View("chatter_sessions", tokens.chatter_sessions)
-    s = run_views(spark, folder, "stream_chatter_sessions", [view])
+    s = run_views(spark, folder, "stream_chatter_sessions", [view], store)
     return _result(s, view, tokens.chatter_sessions(s.landed()))
 
 
-def stream_spam_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_spam_alerts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Repeated-text bursts, kept current as the chat streams in."""
     view = View("spam_alerts", tokens.spam_bursts)
-    s = run_views(spark, folder, "stream_spam_alerts", [view])
+    s = run_views(spark, folder, "stream_spam_alerts", [view], store)
     return _result(s, view, tokens.spam_bursts(s.landed()))
 
 
-def stream_trending_vods(spark: SparkSession, folder: str) -> DataFrame:
+def stream_trending_vods(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Per UTC hour, the five VODs with the most chat."""
     view = View(
         "trending_vods",
@@ -85,5 +86,5 @@ def stream_trending_vods(spark: SparkSession, folder: str) -> DataFrame:
         comment_key=lambda: floor_to(instant(F.col("created_at")), 3600),
         by_vod=False,
     )
-    s = run_views(spark, folder, "stream_trending_vods", [view])
+    s = run_views(spark, folder, "stream_trending_vods", [view], store)
     return _result(s, view, activity.trending_vods(s.landed()))

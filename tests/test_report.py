@@ -1,13 +1,14 @@
 """The sentiment report against a plain pandas computation, and its edge cases."""
 
 import math
+import os
 
 import pytest
 
 from chatlens import schemas
 from chatlens.functions import rules
 from chatlens.operators import sentiment
-from chatlens.plans import report
+from chatlens.plans import incremental, report, streams
 from chatlens.plans.report import sentiment_report
 from chatlens.sources.tables import Tables
 
@@ -151,3 +152,22 @@ def test_report_ignores_duplicates_and_partitioning(spark, odd_tables):
     for a, b in zip(base, again):
         assert a[:5] == b[:5]
         assert all(math.isclose(x, y, abs_tol=1e-12) for x, y in zip(a[5:], b[5:]))
+
+
+def test_scheduled_report_keeps_its_marks_in_the_store(spark, data_dir, tmp_path):
+    folder, store = os.path.join(data_dir, "sf0.001"), str(tmp_path / "reports")
+    assert incremental.incremental_report(spark, folder, store=store).count() > 0
+    marks = incremental.ReportStore(spark, store).marks
+    while incremental.incremental_report(spark, folder, store=store).count():
+        assert marks.latest() < 50
+    done = marks.latest()
+    assert incremental.backfill_report(spark, folder, store=store).count() == 0
+    assert marks.latest() == done
+
+
+def test_stream_job_resumes_in_its_store(spark, data_dir, tmp_path):
+    folder, store = os.path.join(data_dir, "sf0.001"), str(tmp_path / "rate")
+    first = sorted(streams.stream_chat_rate(spark, folder, store=store).collect())
+    assert first
+    assert sorted(streams.stream_chat_rate(spark, folder, store=store).collect()) == first
+    assert len(list((tmp_path / "rate" / "checkpoint" / "commits").glob("[0-9]*"))) == 1
