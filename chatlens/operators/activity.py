@@ -40,7 +40,8 @@ def comments_once(comments: DataFrame, *fields: str) -> DataFrame:
 
 def with_channel(df: DataFrame, videos: DataFrame, *cols: str) -> DataFrame:
     """Rows of known VODs with the VOD's channel (``streamer_id``) and ``cols`` of the
-    VOD listing; comments of unknown VODs drop."""
+    VOD listing; comments of unknown VODs drop. Score or count by VOD before this join: what
+    groups by VOD after it would keep a busy VOD's rows in one task."""
     v = distinct_videos(videos.select("id", "user_id", *cols)).withColumnRenamed("user_id", "streamer_id")
     return df.join(v, df["content_id"] == v["id"], "inner").drop("id")
 
@@ -91,7 +92,7 @@ def vod_sentiment_summary(comments: DataFrame, videos: DataFrame, words: DataFra
 
 def streamer_daily_sentiment(comments: DataFrame, videos: DataFrame, words: DataFrame) -> DataFrame:
     c = with_instant(comments_once(comments, "content_id", "created_at", "user_id", "body"))
-    c = with_compound(with_channel(c, videos), words)
+    c = with_channel(with_compound(c, words), videos)
     has_body = F.col("body").isNotNull()
     return c.groupBy("streamer_id", utc_date(F.col("ts")).alias("day")).agg(
         F.count(F.when(has_body, 1)).alias("messages"),
@@ -122,7 +123,7 @@ def subscriber_version_sentiment(comments: DataFrame, videos: DataFrame, words:
     c = comments_once(comments, "content_id", "body", "badges").select(
         "_id", "content_id", "body", subscriber_version(F.col("badges")).alias("subscriber_version")
     )
-    c = with_compound(with_channel(c, videos), words)
+    c = with_channel(with_compound(c, words), videos)
     has_body = F.col("body").isNotNull()
     return c.groupBy("streamer_id", "subscriber_version").agg(
         F.count(F.when(has_body, 1)).alias("messages"),
@@ -150,9 +151,10 @@ def top_tokens_per_channel(comments: DataFrame, videos: DataFrame, k: int = 20)
 
 
 def channel_audience(comments: DataFrame, videos: DataFrame) -> DataFrame:
-    c = with_channel(comments_once(comments, "content_id", "user_id"), videos)
+    per_vod = comments_once(comments, "content_id", "user_id").groupBy("content_id", "user_id").agg(F.count("*").alias("n"))
+    c = with_channel(per_vod, videos)
     volume = c.groupBy("streamer_id").agg(
-        F.count_distinct("content_id").alias("vods_with_chat"), F.count("*").alias("comments")
+        F.count_distinct("content_id").alias("vods_with_chat"), F.sum("n").alias("comments")
     )
     per_user = (
         c.where(F.col("user_id").isNotNull())
@@ -403,7 +405,7 @@ def hourly_heatmap(comments: DataFrame, videos: DataFrame) -> DataFrame:
 
 def sentiment_by_language(comments: DataFrame, videos: DataFrame, words: DataFrame) -> DataFrame:
     c = comments_once(comments, "content_id", "body").where(F.col("body").isNotNull())
-    c = with_compound(with_channel(c, videos, "language"), words)
+    c = with_channel(with_compound(c, words), videos, "language")
     return c.groupBy("language").agg(
         F.count_distinct("content_id").alias("vods"),
         F.count("*").alias("messages"),
@@ -435,57 +437,22 @@ def trending_vods(comments: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("hour", "rank", F.col("content_id").alias("vod_id"), "comments")
 
 
-def _running_max(batches):
-    """Per scan partition, in arrival order: each row's latest creation instant among the
-    rows before it in the partition, and the partition's overall latest instant."""
-    import pandas as pd
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    seen = None
-    for pdf in batches:
-        ts = pdf["ts_us"]
-        before = ts.cummax().shift(1)
-        if seen is not None:
-            before = before.fillna(seen).clip(lower=seen)
-        top = ts.max()
-        if pd.notna(top):
-            seen = top if seen is None else max(seen, top)
-        yield pd.DataFrame({"_id": pdf["_id"], "part": part, "before_us": before, "ts_us": ts})
-
-
-def late_arrivals(comments: DataFrame, min_delay_seconds: int = 300) -> DataFrame:
-    """Comments that arrived long after their creation time.
-
-    A table of fetched comments is in arrival order, so a comment's arrival time is
-    estimated as the latest creation instant among the comments that arrived before it;
-    the delay is that estimate minus its own creation instant. The running maximum is
-    computed in one ordered pass per scan partition, and the partitions are chained by a
-    prefix maximum over one row per partition, so no VOD or chatter is gathered in one
-    task. Rows: ``_id, vod_id, user_id, created_at, arrived_by, delay_seconds`` for delays
-    of at least ``min_delay_seconds`` (repeated rows once).
-    """
-    rows = comments.select(
-        "_id", F.unix_micros(instant(F.col("created_at"))).alias("ts_us")
-    )
-    local = rows.mapInPandas(_running_max, "_id string, part int, before_us double, ts_us long")
-    tops = local.groupBy("part").agg(F.max("ts_us").alias("top"))
-    w = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = tops.select("part", F.max("top").over(w).alias("prior"))
-    est = local.join(F.broadcast(prefix), "part").select(
-        "_id", "ts_us",
-        F.greatest(F.col("before_us").cast("long"), F.col("prior")).alias("arrived_us"),
-    )
-    late = est.where(F.col("arrived_us") - F.col("ts_us") >= min_delay_seconds * 1_000_000)
-    late = late.groupBy("_id").agg(F.max("arrived_us").alias("arrived_us"), F.max("ts_us").alias("ts_us"))
-    info = comments_once(comments, "content_id", "user_id", "created_at")
-    return late.join(info, "_id").select(
-        "_id",
-        F.col("content_id").alias("vod_id"),
-        "user_id",
-        "created_at",
-        F.timestamp_micros("arrived_us").alias("arrived_by"),
-        ((F.col("arrived_us") - F.col("ts_us")) / 1_000_000.0).alias("delay_seconds"),
+def first_arrivals(arrivals: DataFrame) -> DataFrame:
+    """``_id`` and the time at which the first copy of the comment arrived."""
+    return arrivals.where(F.col("comment_id").isNotNull()).groupBy(F.col("comment_id").alias("_id")).agg(
+        F.min("arrived_at").alias("arrived_at")
+    )
+
+
+def late_arrivals(comments: DataFrame, arrivals: DataFrame, min_delay_seconds: int = 300) -> DataFrame:
+    """Comments whose first copy arrived ``min_delay_seconds`` or more after their creation:
+    ``_id, vod_id, user_id, created_at, arrived_at, delay_seconds``. Comments without a
+    readable time or a logged arrival are left out."""
+    c = with_instant(comments_once(comments, "content_id", "user_id", "created_at"))
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("ts")) / 1_000_000.0
+    late = c.join(first_arrivals(arrivals), "_id").withColumn("delay_seconds", delay)
+    return late.where(F.col("delay_seconds") >= min_delay_seconds).select(
+        "_id", F.col("content_id").alias("vod_id"), "user_id", "created_at", "arrived_at", "delay_seconds"
     )
 
 
@@ -743,3 +710,12 @@ SLIDING_MOOD_SQL = _scored_comments_sql("""
         FROM sc, (SELECT unnest(range(0, 5)) AS k) ks WHERE ts IS NOT NULL AND body IS NOT NULL)
 SELECT content_id AS vod_id, window_start, count(*) AS messages, avg(compound) AS mean_compound FROM w GROUP BY 1, 2
 """)
+
+# Reference SQL (DuckDB dialect) for comments that arrived late.
+LATE_COMMENTS_SQL = ONCE_CTE + """,
+a AS (SELECT comment_id, min(arrived_at) AS arrived_at FROM comment_arrivals GROUP BY 1),
+t AS (SELECT *, CASE WHEN regexp_full_match(created_at, '\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}(\\.\\d{3}|\\.\\d{6})?Z')
+                     THEN CAST(created_at AS TIMESTAMPTZ) END AS ts FROM c JOIN a ON comment_id = _id)
+SELECT _id, content_id AS vod_id, user_id, created_at, arrived_at, (epoch_us(arrived_at) - epoch_us(ts)) / 1e6 AS delay_seconds
+FROM t WHERE epoch_us(arrived_at) - epoch_us(ts) >= 300000000
+"""

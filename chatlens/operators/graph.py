@@ -213,27 +213,44 @@ def channel_rank(comments: DataFrame, videos: DataFrame) -> DataFrame:
     return ranks.select(F.col("node").alias("streamer_id"), "rank")
 
 
-def label_propagation(edges: DataFrame, rounds: int = 8) -> DataFrame:
-    """Community labels by label propagation over weighted undirected ``edges (a, b, w)``:
-    every node starts with its own id and repeatedly takes the label with the largest
-    total weight among its neighbours (ties: the smaller label). Each round is one join
-    and two aggregates; labels are checkpointed every round."""
+def label_propagation(edges: DataFrame) -> DataFrame:
+    """Community labels (``node, label``) over weighted undirected ``edges (a, b, w)`` with
+    whole-number weights.
+
+    Every node starts with its own id and moves to the label with the largest total weight
+    among its neighbours, if that is more than its present label has there (ties: the smaller
+    label). Of neighbours that want to move, only the first in hash order does, so each move
+    raises the weight of the edges inside communities and the process comes to rest. It ends
+    when no node wants to move.
+    """
     shared_dir(edges.sparkSession)
     both = edges.select("a", "b", "w").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    both = both.groupBy("a", "b").agg(F.sum("w").alias("w")).checkpoint()
+    both = both.where("a <> b").groupBy("a", "b").agg(F.sum("w").alias("w")).checkpoint()
     labels = both.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(rounds):
+    turn = 0
+    while True:
         votes = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"), "label").agg(
             F.sum("w").alias("score")
         )
-        ranked = votes.groupBy("node").agg(
-            F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("label")
+        best = votes.join(labels.withColumnRenamed("label", "own"), "node").groupBy("node").agg(
+            F.min_by(F.struct("label", "score"), F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("best"),
+            F.max(F.when(F.col("label") == F.col("own"), F.col("score")).otherwise(0)).alias("present"),
+        )
+        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), F.col("node").alias("n"))
+        willing = best.where(F.col("best.score") > F.col("present")).select("node", F.col("best.label").alias("new"), order.alias("place"))
+        willing = willing.checkpoint()
+        if willing.isEmpty():
+            return labels
+        before = both.join(willing.select(F.col("node").alias("b"), "place"), "b").groupBy(F.col("a").alias("node")).agg(
+            F.min("place").alias("first")
         )
-        labels = ranked.checkpoint()
-    return labels
+        moved = willing.join(before, "node", "left").where(F.col("first").isNull() | (F.col("place") < F.col("first")))
+        labels = labels.join(moved.select("node", "new"), "node", "left").select("node", F.coalesce("new", "label").alias("label"))
+        labels = labels.checkpoint()
+        turn += 1
 
 
-def chatter_communities(comments: DataFrame, videos: DataFrame, rounds: int = 8) -> DataFrame:
+def chatter_communities(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """Communities of chatters from who mentions whom and which VODs they share.
 
     The graph links chatters to mentioned chatters (logins resolved to ids by the latest
@@ -247,12 +264,12 @@ def chatter_communities(comments: DataFrame, videos: DataFrame, rounds: int = 8)
         F.max_by("user_id", F.struct("created_at", "user_id")).alias("mentioned_id")
     )
     mentions = mention_graph(comments, videos).join(names, F.col("mentioned_login") == names["login"]).select(
-        F.col("user_id").alias("a"), F.col("mentioned_id").alias("b"), F.col("mentions").cast("double").alias("w")
+        F.col("user_id").alias("a"), F.col("mentioned_id").alias("b"), F.col("mentions").alias("w")
     ).where(F.col("a") != F.col("b"))
     shared = c.groupBy(F.col("user_id").alias("a"), F.concat(F.lit("vod:"), F.col("content_id")).alias("b")).agg(
-        F.count("*").cast("double").alias("w")
+        F.count("*").alias("w")
     )
-    labels = label_propagation(mentions.unionByName(shared), rounds)
+    labels = label_propagation(mentions.unionByName(shared))
     people = labels.where(~F.col("node").startswith("vod:"))
     sizes = people.groupBy("label").agg(F.count("*").alias("size"))
     return people.join(sizes, "label").select(F.col("node").alias("user_id"), F.col("label").alias("community"), "size")

@@ -103,7 +103,7 @@ def approx_sentiment_quantiles(comments: DataFrame, videos: DataFrame, words: Da
     """Median and 90th percentile of message compound per channel from mergeable
     quantile summaries (rank error at most n / ``accuracy``)."""
     c = comments_once(comments, "content_id", "body").where(F.col("body").isNotNull())
-    c = with_compound(with_channel(c, videos), words)
+    c = with_channel(with_compound(c, words), videos)
     q = c.groupBy("streamer_id").agg(
         F.count("*").alias("messages"),
         F.percentile_approx("compound", [0.5, 0.9], accuracy).alias("_q"),

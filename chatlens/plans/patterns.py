@@ -103,4 +103,5 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Comments that arrived five minutes or more after their creation time."""
     from chatlens.operators import activity
 
-    return activity.late_arrivals(Tables(spark, folder).chat_comments)
+    t = Tables(spark, folder)
+    return activity.late_arrivals(t.chat_comments, t.comment_arrivals)

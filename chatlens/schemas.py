@@ -144,6 +144,13 @@ WATCHLIST = T.StructType([T.StructField("line", S)])
 VOD_MARKS = T.StructType([T.StructField("streamer_id", S), T.StructField("last_vod_id", S)])
 LEXICON = T.StructType([T.StructField("token", S), T.StructField("valence", T.DoubleType())])
 MODIFIERS = T.StructType([T.StructField("token", S), T.StructField("kind", S)])
+ARRIVALS = T.StructType(
+    [T.StructField("arrival_id", T.LongType()), T.StructField("comment_id", S), T.StructField("arrived_at", T.TimestampType())]
+)
+REPLIES = T.StructType(
+    [T.StructField("reply_id", T.LongType()), T.StructField("sent_at", T.TimestampType())]
+    + [T.StructField(c, S) for c in ("vod_id", "user_id", "to_user_id", "body")]
+)
 
 # Declared schema of each input table, so reading a table never infers one.
 TABLE_SCHEMAS = {
@@ -155,4 +162,6 @@ TABLE_SCHEMAS = {
     "vod_marks": VOD_MARKS,
     "lexicon": LEXICON,
     "modifiers": MODIFIERS,
+    "comment_arrivals": ARRIVALS,
+    "chat_replies": REPLIES,
 }

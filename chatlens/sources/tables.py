@@ -10,18 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.schemas import TABLE_SCHEMAS
 
-TABLES = (
-    "streamers",
-    "videos",
-    "chat_comments",
-    "api_pages",
-    "watchlist",
-    "vod_marks",
-    "lexicon",
-    "modifiers",
-)
-
-
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder``, read with its declared schema (no inference job)."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
@@ -37,7 +25,7 @@ class Tables:
         self.folder = folder.rstrip("/")
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
+        if name in TABLE_SCHEMAS:
             return table(self.spark, self.folder, name)
         raise AttributeError(name)
 

@@ -131,6 +131,21 @@ def test_report_plan_has_no_python_and_two_exchanges(spark, sf001):
     assert df.columns == [f.name for f in schemas.REPORT.fields]
 
 
+def test_vods_join_after_the_last_aggregate(spark, sf001):
+    """Where no side is small enough to broadcast, a busy VOD's comments must not meet in one task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = report.chat_sentiment_report(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = plan.splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    join = next(k for k, line in enumerate(lines) if "Join Inner" in line)
+    assert not any("Aggregate" in line for line in lines[:join])
+    children = [line for line in lines[join + 1 :] if depth(line) == depth(lines[join]) + 3]
+    assert len(children) == 2 and "Aggregate" in children[0]
+
+
 def test_report_starts_no_job_while_built(spark, sf001):
     sc = spark.sparkContext
     sc.setJobGroup("building-report", "constructing the plan only")
