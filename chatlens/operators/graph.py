@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.time import instant
 from chatlens.operators.activity import comments_once, with_channel
-from chatlens.session import shared_dir
+from chatlens.session import run_dir, shared_dir
 
 
 def channel_audiences(comments: DataFrame, videos: DataFrame) -> DataFrame:
@@ -217,36 +217,35 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     """Community labels (``node, label``) over weighted undirected ``edges (a, b, w)`` with
     whole-number weights.
 
-    Every node starts with its own id and moves to the label with the largest total weight
-    among its neighbours, if that is more than its present label has there (ties: the smaller
-    label). Of neighbours that want to move, only the first in hash order does, so each move
-    raises the weight of the edges inside communities and the process comes to rest. It ends
-    when no node wants to move.
+    Every node starts with its own id and wants the label with the largest total weight among
+    its neighbours, if that is more than its present label has there (ties: the smaller label).
+    In each round about half of the willing nodes move, drawn by a hash of node and round: if all
+    moved at once, neighbours could swap labels for ever. It ends when no node wants to move.
     """
-    shared_dir(edges.sparkSession)
+    folder = run_dir(edges.sparkSession, "label_propagation")
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return edges.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     both = edges.select("a", "b", "w").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "w"))
-    both = both.where("a <> b").groupBy("a", "b").agg(F.sum("w").alias("w")).checkpoint()
-    labels = both.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
+    both = written(both.where("a <> b").groupBy("a", "b").agg(F.sum("w").alias("w")), "edges")
+    labels = both.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("label"))
     turn = 0
     while True:
         votes = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"), "label").agg(
             F.sum("w").alias("score")
         )
-        best = votes.join(labels.withColumnRenamed("label", "own"), "node").groupBy("node").agg(
-            F.min_by(F.struct("label", "score"), F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("best"),
-            F.max(F.when(F.col("label") == F.col("own"), F.col("score")).otherwise(0)).alias("present"),
-        )
-        order = F.struct(F.xxhash64("node", F.lit(turn)).alias("h"), F.col("node").alias("n"))
-        willing = best.where(F.col("best.score") > F.col("present")).select("node", F.col("best.label").alias("new"), order.alias("place"))
-        willing = willing.checkpoint()
-        if willing.isEmpty():
-            return labels
-        before = both.join(willing.select(F.col("node").alias("b"), "place"), "b").groupBy(F.col("a").alias("node")).agg(
-            F.min("place").alias("first")
+        wishes = votes.join(labels.withColumnRenamed("label", "own"), "node").groupBy("node", "own").agg(
+            F.max_by("label", F.struct("score", F.col("label") == F.col("own"))).alias("any"),
+            F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("best"),
         )
-        moved = willing.join(before, "node", "left").where(F.col("first").isNull() | (F.col("place") < F.col("first")))
-        labels = labels.join(moved.select("node", "new"), "node", "left").select("node", F.coalesce("new", "label").alias("label"))
-        labels = labels.checkpoint()
+        # ``any`` is the present label where that is among the heaviest.
+        wishes = written(wishes.select("node", "own", F.when(F.col("any") != F.col("own"), F.col("best")).alias("new")), f"round={turn}")
+        if wishes.where("new is not null").isEmpty():
+            return wishes.select("node", F.col("own").alias("label"))
+        moves = F.col("new").isNotNull() & (F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)
+        labels = wishes.select("node", F.when(moves, F.col("new")).otherwise(F.col("own")).alias("label"))
         turn += 1
 
 
