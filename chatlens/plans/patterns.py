@@ -105,3 +105,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
     t = Tables(spark, folder)
     return activity.late_arrivals(t.chat_comments, t.comment_arrivals)
+
+
+def recommend_vods(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten VODs for every chatter, learned from nine tenths of the replies; those whose id is
+    divisible by 10 are held out to measure the offers."""
+    from chatlens.operators import recommend
+
+    return recommend.recommend_vods(Tables(spark, folder).chat_replies.where("reply_id % 10 <> 0"))
