@@ -2,8 +2,9 @@
 
 The tokens of all documents are summed by cell, one for each source, language and topic that
 occur together. Raking scales the cells until the shares of every source, every language and
-every topic match their targets at once. A document's chance to be sampled follows from how
-much its cell grew or shrank, calibrated so that the sample has the wanted number of tokens.
+every topic match their targets at once. How often a document is drawn follows from how much
+its cell grew or shrank. Rare values can need more tokens than they have, so a document can be
+drawn more than once; the sample then has both the wanted number of tokens and the target shares.
 
 Defined results: null sources, languages and topics are values of their own; a document without
 text has one token, so it can be drawn; rows that are repeated share one fate; if no mix meets
@@ -76,40 +77,30 @@ def _same(left: DataFrame, right: DataFrame, names: list[str]) -> DataFrame:
     return left.join(right, match).drop(*(f"_{name}" for name in names))
 
 
-def _scale(cells: DataFrame, wanted: float) -> float:
-    """The factor that gives a sample of ``wanted`` tokens when no chance exceeds 1. Each round
-    tries 32 factors in one pass and continues between the two closest."""
-    low, high = 0.0, 1e6
-    for _ in range(6):
-        tries = [low + (high - low) * (k / 32) ** 3 for k in range(1, 33)]
-        sums = cells.agg(*(F.sum(F.least(F.col("tokens"), F.col("weight") * c)).alias(f"s{k}") for k, c in enumerate(tries))).first()
-        enough = next((k for k, made in enumerate(sums) if (made or 0) >= wanted), 31)
-        low, high = tries[enough - 1] if enough else low, tries[enough]
-    return high
-
-
 def mixed(docs: DataFrame, topic: Column | None = None, keep: float = KEEP, power: float = POWER) -> DataFrame:
-    """``docs`` with ``topic``, ``tokens``, ``weight`` (how much its cell should grow), ``chance``
-    and ``sampled``. Columns of these names are replaced."""
+    """``docs`` with ``topic``, ``tokens``, ``weight`` (how much its cell should grow), ``draws``
+    (how often the document is drawn on average), ``copies`` (how often it is drawn), ``chance``
+    (that it is drawn at all) and ``sampled``. Columns of these names are replaced."""
     rows = docs.withColumns({"topic": text_form() if topic is None else topic, "tokens": tokens()})
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint()
     cells = raked(cells, {name: tempered(cells, name, power) for name in DIMENSIONS}).select(*DIMENSIONS, "tokens", "weight").checkpoint()
-    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
-    scale = _scale(cells, keep * total)
     grown = cells.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("weight"))
     grown = F.broadcast(grown) if cells.count() <= SMALL else grown
-    chance = F.least(F.lit(1.0), F.col("weight") * scale)
+    draws = F.col("weight") * keep
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    return _same(rows.drop("weight", "chance", "sampled"), grown, list(DIMENSIONS)).withColumn("chance", chance).withColumn("sampled", draw < F.col("chance"))
+    copies = (F.floor("draws") + (draw < F.col("draws") - F.floor("draws")).cast("int")).cast("int")
+    rows = _same(rows.drop("weight", "draws", "copies", "chance", "sampled"), grown, list(DIMENSIONS)).withColumn("draws", draws)
+    return rows.withColumns({"copies": copies, "chance": F.least(F.lit(1.0), "draws")}).withColumn("sampled", F.col("copies") > 0)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's weight in the target mix, its chance and whether it is sampled."""
+    """Every document's weight in the target mix, and how often it is drawn."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source", "lang")
-    return mixed(docs).select("doc_id", *DIMENSIONS, "tokens", "weight", "chance", "sampled")
+    return mixed(docs).select("doc_id", *DIMENSIONS, "tokens", "weight", "draws", "copies", "chance", "sampled")
 
 
 def sampled_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the target mix keeps, unchanged."""
+    """The documents of the target mix, unchanged, each as often as it is drawn."""
     rows = docs.select(F.struct("*").alias("_document"), "doc_id", "text", "source", "lang")
-    return mixed(rows).where("sampled").select("_document.*")
+    drawn = mixed(rows).where("sampled").select("_document", F.explode(F.sequence(F.lit(1), "copies")))
+    return drawn.select("_document.*")

@@ -33,7 +33,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def balanced_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have their target shares."""
+    """A sample in which sources, languages and topics have their target shares. Documents of
+    rare ones can be in it more than once."""
     return mixing.sampled_documents(docs)
 
 
