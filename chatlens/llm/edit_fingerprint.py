@@ -7,6 +7,9 @@ their outputs agree at most steps. The fingerprint samples those outputs at shar
 share of equal samples estimates how alike two texts are. Samples are drawn so that texts of
 nearly equal length use nearly the same steps, however long they are.
 
+To find all near copies, the samples are cut into more groups than near fingerprints can differ
+in, so two of them always share a whole group, called a band. All texts of a band are compared.
+
 Defined results: a null text counts as empty; all empty texts share one fingerprint; equal
 texts have equal fingerprints; likeness is between 0 and 1.
 """
@@ -19,12 +22,14 @@ from operator import getitem, itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WALKS = 2
 SAMPLES = 64
-BAND = 8
+#: Texts that one task compares with each other; a larger band has a task for each pair of its blocks.
+BLOCK = 2000
 PERIOD = 256  # steps after which the shared random bits repeat; a step fits in one byte
 
 
@@ -104,26 +109,87 @@ def likeness(left: str, right: str) -> Column:
     return run(left, right)
 
 
-def bands(print_column: str) -> Column:
-    """Hashes of groups of samples; texts that share one are candidates for near copies."""
-    width = 2 * BAND
+def band_starts(least: float) -> list[int]:
+    """Where the bands of a walk start: one more than the samples in which near texts differ."""
+    number = min(SAMPLES, int((1 - least) * SAMPLES + 1e-9) + 1)
+    return [k * SAMPLES // number for k in range(number)]
+
+
+def bands(print_column: str, least: float) -> Column:
+    """Hashes of groups of samples; texts that agree in ``least`` of the samples share one."""
+    starts = band_starts(least)
     return F.array(*(
-        F.xxhash64(F.lit(k), F.substring(print_column, 1 + k * width, width)) for k in range(WALKS * SAMPLES // BAND)
+        F.xxhash64(F.lit(walk), F.lit(a), F.substring(print_column, 1 + 2 * (walk * SAMPLES + a), 2 * (b - a)))
+        for walk in range(WALKS) for a, b in zip(starts, [*starts[1:], SAMPLES])
     ))
 
 
+def _near_rows(rows: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows that share a band and are near, and their likeness. A pair that shares
+    several bands is told in the first of them only."""
+    starts = [walk * SAMPLES + a for walk in range(WALKS) for a in band_starts(least)]
+    band, number, part, low, high = (rows[name].to_numpy() for name in ("band", "number", "part", "low", "high"))
+    order = np.lexsort((part, band))
+    signs = np.frombuffer(bytes.fromhex("".join(rows["fingerprint"].to_pylist())), np.uint8).reshape(-1, WALKS * SAMPLES)[order]
+    band, number, part, columns = band[order], number[order], part[order], np.ascontiguousarray(signs.T)
+    ends = np.append(np.flatnonzero(band[1:] != band[:-1]) + 1, len(band))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for a, b in zip([0, *ends], ends):
+        second = a + np.searchsorted(part[a:b], high[0]) if low[0] != high[0] else None
+        for k in range(a, b if second is None else second):
+            first = k + 1 if second is None else second
+            same = columns[:, first:b] == signs[k][:, None]
+            share = same.reshape(WALKS, SAMPLES, -1).sum(axis=1, dtype=np.uint8).max(axis=0) / SAMPLES
+            near = np.flatnonzero(share >= least)
+            if len(near):
+                near = near[np.logical_and.reduceat(same[:, near], starts, axis=0).argmax(axis=0) == number[k]]
+                found.append((np.full(len(near), order[k]), order[first + near], share[near]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _band_members(classes: DataFrame, least: float) -> DataFrame:
+    """The texts of every band that has several, dealt to the tasks that compare them."""
+    banded = classes.select("class_id", F.posexplode(bands("fingerprint", least)).alias("number", "band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    members = banded.join(shared, "band").join(classes, "class_id").withColumn("part", F.pmod(F.xxhash64("class_id"), "parts").cast("int"))
+    tasks = 8 * int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "class_id", "fingerprint", "number", "band", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        F.when(F.col("parts") == 1, F.pmod(F.xxhash64("band"), F.lit(tasks))).otherwise(F.col("band")).alias("task"),
+    )
+
+
+def _classes(prints: DataFrame) -> DataFrame:
+    """Equal fingerprints are one class, named by its smallest doc_id."""
+    return prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
+
+
+def near_counts(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """For each fingerprint of ``prints`` (doc_id, fingerprint) that has near ones: how many other
+    fingerprints are near. Pairs are counted where they are found, so large groups stay small."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        left, right, _ = _near_rows(rows, least)
+        own, counts = np.unique(np.concatenate([left, right]), return_counts=True)
+        return pa.table({"fingerprint": rows["fingerprint"].take(pa.array(own)), "near": pa.array(counts, pa.int64())})
+
+    found = _band_members(_classes(prints), least).groupBy("task", "low", "high").applyInArrow(run, "fingerprint string, near long")
+    return found.groupBy("fingerprint").agg(F.sum("near").alias("near"))
+
+
 def near_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
-    """Pairs (doc_id, near_id, likeness) between each text and the first text of every band it
-    shares, where at least ``least`` of the samples agree. Equal texts are one class, named by
-    its smallest doc_id, and only classes are compared."""
+    """All pairs (doc_id, near_id, likeness) of texts whose fingerprints agree in at least
+    ``least`` of the samples. Equal fingerprints are one class, named by its smallest doc_id;
+    a text is paired with the name of its class and of each near class with a smaller name."""
     prints = docs.select("doc_id", fingerprints("text").alias("fingerprint")).where("doc_id is not null").checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("class_id"))
-    banded = classes.select("class_id", "fingerprint", F.explode(bands("fingerprint")).alias("band"))
-    first = banded.groupBy("band").agg(F.min(F.struct("class_id", "fingerprint")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(first, "band").where("class_id <> first.class_id").select(
-        "class_id", "fingerprint", F.col("first.class_id").alias("near_id"), F.col("first.fingerprint").alias("near_print")
-    )
-    linked = pairs.dropDuplicates(["class_id", "near_id"]).withColumn("likeness", likeness("fingerprint", "near_print")).where(F.col("likeness") >= least)
-    near = linked.select("fingerprint", "near_id", "likeness")
-    copies = classes.select("fingerprint", F.col("class_id").alias("near_id"), F.lit(1.0).alias("likeness"))
-    return prints.join(near.unionByName(copies), "fingerprint").where("doc_id <> near_id").select("doc_id", "near_id", "likeness")
+    classes = _classes(prints)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def run(rows: pa.Table) -> pa.Table:
+        left, right, share = _near_rows(rows, least)
+        return pa.table({"a": rows["class_id"].take(pa.array(left)), "b": rows["class_id"].take(pa.array(right)), "likeness": share})
+
+    pairs = _band_members(classes, least).groupBy("task", "low", "high").applyInArrow(run, f"a {kind}, b {kind}, likeness double")
+    near = pairs.select(F.greatest("a", "b").alias("class_id"), F.least("a", "b").alias("near_id"), "likeness")
+    named = near.unionByName(classes.select("class_id", F.col("class_id").alias("near_id"), F.lit(1.0).alias("likeness")))
+    return prints.join(classes, "fingerprint").join(named, "class_id").where("doc_id <> near_id").select("doc_id", "near_id", "likeness")
