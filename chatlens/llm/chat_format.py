@@ -1,13 +1,15 @@
 """Chat formatting: many record layouts to one list of turns, then to one training text.
 
-A layout is recognised by its fingerprint, a hash of its nested field paths. The fingerprint
-picks a declared mapping from ``LAYOUTS``; no field is guessed from its content. The template
+A layout is recognised by its fingerprint, a hash of the nested field paths that its mapping
+reads. The fingerprint picks a declared mapping from ``LAYOUTS``, or from ``ROW_LAYOUTS`` for
+tables with one row per turn; no field is guessed from its content. The template
 marks every turn, and control strings inside texts are escaped so that reading the formatted
 text back gives exactly the turns that went in. The loss mask covers what assistants say.
 
 Defined results: a null text is empty; a null role is written as an empty role; turns are
 ordered by turn number, then role, then text, nulls first; a record of an unknown layout has
-a null list of turns; fields that no mapping names do not change a table's fingerprint.
+a null list of turns; fields that a mapping does not read do not matter to it; a record that
+fits several layouts has the first of them.
 """
 
 from __future__ import annotations
@@ -49,17 +51,22 @@ def _text(path: str) -> Column:
     return F.try_variant_get("record", path, "string")
 
 
-#: Field paths of each known layout, and how its record becomes turns.
+#: Field paths of each known layout, and how its record becomes turns. The first that fits holds,
+#: so a layout stands before those that need only a part of its fields.
 LAYOUTS = {
     "messages": (("messages[].content", "messages[].role"), lambda: _named("$.messages", "role", "content")),
     "conversations": (("conversations[].from", "conversations[].value"), lambda: _named("$.conversations", "from", "value")),
     "prompt and response": (("prompt", "response"), lambda: _pair(_text("$.prompt"), "response")),
     "prompt and completion": (("completion", "prompt"), lambda: _pair(_text("$.prompt"), "completion")),
     "question and answer": (("answer", "question"), lambda: _pair(_text("$.question"), "answer")),
-    "instruction": (("instruction", "output"), lambda: _pair(_text("$.instruction"), "output")),
     "instruction with input": (("input", "instruction", "output"), lambda: _pair(_instruction(), "output")),
+    "instruction": (("instruction", "output"), lambda: _pair(_text("$.instruction"), "output")),
+}
+#: Columns of each known table with one row per turn: its conversation, and what a turn is
+#: ordered by, who speaks and what is said.
+ROW_LAYOUTS = {
+    "turns": (("conv_id", "role", "text", "turn"), lambda: (F.col("conv_id"), F.col("turn"), F.col("role"), F.col("text"))),
 }
-TURN_ROWS = ("conv_id", "role", "text", "turn")
 
 
 def fingerprint(paths: tuple[str, ...]) -> str:
@@ -67,21 +74,18 @@ def fingerprint(paths: tuple[str, ...]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-def _paths_of_schema(schema: Column) -> Column:
-    """Field paths from the schema text of a record, for the two nesting depths that the
-    layouts have: ``OBJECT<a: STRING, b: ARRAY<OBJECT<c: STRING>>>`` gives ``a`` and ``b[].c``."""
-    lists = F.regexp_extract_all(schema, F.lit(r"(\w+: ARRAY<OBJECT<[^<>]*>>)"), 1)
-    inner = F.flatten(
-        F.transform(
-            lists,
-            lambda one: F.transform(
-                F.regexp_extract_all(F.regexp_extract(one, r"OBJECT<([^<>]*)>", 1), F.lit(r"(\w+): "), 1),
-                lambda field: F.concat(F.regexp_extract(one, r"^(\w+)", 1), F.lit("[]."), field),
-            ),
-        )
-    )
-    flat = F.regexp_replace(schema, r"\w+: ARRAY<OBJECT<[^<>]*>>", "")
-    return F.array_sort(F.concat(inner, F.regexp_extract_all(flat, F.lit(r"(\w+): "), 1)))
+def _has(path: str) -> Column:
+    """Whether a record has a field: ``a``, or ``a[].b`` for ``b`` in an item of the list ``a``."""
+    outer, _, inner = path.partition("[].")
+    if not inner:
+        return F.try_variant_get("record", f"$.{outer}", "variant").isNotNull()
+    items = F.try_variant_get("record", f"$.{outer}", "array<variant>")
+    return F.exists(items, lambda item: F.try_variant_get(item, f"$.{inner}", "variant").isNotNull())
+
+
+def _mark(paths: tuple[str, ...]) -> Column:
+    """The fingerprint of those of the paths that a record has."""
+    return F.sha2(F.concat_ws("\n", *(F.when(_has(path), path) for path in sorted(paths))), 256)
 
 
 def turns_of_json(records: DataFrame, column: str = "json") -> DataFrame:
@@ -89,24 +93,27 @@ def turns_of_json(records: DataFrame, column: str = "json") -> DataFrame:
 
     Unreadable JSON and unknown layouts give null for both."""
     known = records.withColumn("record", F.try_parse_json(column))
-    mark = F.sha2(F.array_join(_paths_of_schema(F.schema_of_variant("record")), "\n"), 256)
-    known = known.withColumn("_mark", mark)
-    name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for layout, (paths, mapping) in LAYOUTS.items():
-        match = F.col("_mark") == fingerprint(paths)
-        name = F.when(match, layout).otherwise(name)
-        turns = F.when(match, mapping().cast(TURNS)).otherwise(turns)
-    return known.withColumn("layout", name).withColumn("turns", turns).drop("record", "_mark")
+    fits = (F.when(_mark(paths) == fingerprint(paths), layout) for layout, (paths, _) in LAYOUTS.items())
+    known = known.withColumn("layout", F.coalesce(*fits))
+    turns = F.lit(None).cast(TURNS)
+    for layout, (_, mapping) in LAYOUTS.items():
+        turns = F.when(F.col("layout") == layout, mapping().cast(TURNS)).otherwise(turns)
+    return known.withColumn("turns", turns).drop("record")
 
 
 def turns_of_rows(rows: DataFrame) -> DataFrame:
     """One row per conversation (conv_id, turns) from a table with one row per turn."""
-    paths = tuple(sorted(set(rows.columns) & set(TURN_ROWS)))
-    if fingerprint(paths) != fingerprint(TURN_ROWS):
-        raise ValueError(f"the table needs the columns {', '.join(TURN_ROWS)}; it has {', '.join(rows.columns)}")
-    turn = F.struct("turn", "role", F.coalesce("text", F.lit("")).alias("text"))
+    fits = (
+        mapping for paths, mapping in ROW_LAYOUTS.values() if fingerprint(tuple(set(paths) & set(rows.columns))) == fingerprint(paths)
+    )
+    mapping = next(fits, None)
+    if mapping is None:
+        known = " or ".join(", ".join(paths) for paths, _ in ROW_LAYOUTS.values())
+        raise ValueError(f"the table needs the columns {known}; it has {', '.join(rows.columns)}")
+    key, order, role, text = mapping()
+    turn = F.struct(order.alias("turn"), role.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
     ordered = F.sort_array(F.collect_list(turn))
-    return rows.groupBy("conv_id").agg(
+    return rows.groupBy(key.alias("conv_id")).agg(
         F.transform(ordered, lambda one: F.struct(one["role"].alias("role"), one["text"].alias("text"))).alias("turns")
     )
 
