@@ -1,7 +1,7 @@
-"""Secret scans: long random-looking strings, judged by a random forest.
+"""Secret scans: strings that could be credentials, judged by a random forest.
 
-A scan for credentials finds every string that could be one, and most are something else:
-checksums, identifiers, file names. The forest learns from labelled findings which are real.
+A scan for credentials finds every long string, and strings of any length after words such as
+password, key or token. Most are something else: checksums, identifiers, file names, prose. The forest learns from labelled findings which are real.
 It looks at the string (length, changes between kinds of characters, how much of it common
 words cover), at the words before and after it, and at the path of its document.
 
@@ -9,7 +9,8 @@ words cover), at the words before and after it, and at the path of its document.
 columns can be added or take their place.
 
 Defined results: null and empty texts have no findings; a null path counts as empty; a string
-that occurs several times is one finding per occurrence; texts without secrets stay as they are.
+that occurs several times is one finding per occurrence; findings can overlap, as a long string
+inside a longer value does, and what any of them covers is replaced; texts without secrets stay as they are.
 """
 
 from __future__ import annotations
@@ -25,7 +26,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=\-]{16,}")
+#: A long string. It ends before = unless that pads it, so ``NAME=value`` is two strings.
+LONG = re.compile(r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![\w+/=\"'\-]))?")
+NAMES = ("key", "token", "secret", "passw", "pwd", "auth", "bearer", "credential", "login")
+#: A word for credentials and, looking ahead, the value after it: in quotes, or up to a blank.
+NAMED = re.compile(
+    rf"(?i)(?:{'|'.join(NAMES)})[\w\-]*[\"']?"
+    r"(?=(?:\s*[=:]\s*|\s+is\s+|\s+)(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"'<>]*[^\s\"'<>.,;:)])))"
+)
+#: What directly precedes a value that is assigned to a credential's name, and to a password's.
+ASSIGNED = re.compile(rf"(?i)(?:{'|'.join(NAMES)})[\w\-]*[\"']?\s*[=:]\s*[\"']?$")
+PASSWORD = re.compile(r"(?i)(?:passw|pwd)[\w\-]*[\"']?(?:\s*[=:]\s*|\s+is\s+)[\"']?$")
+#: How the keys of well-known services start.
+PREFIX = re.compile(r"AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-|glpat-")
+#: Values that stand for a credential without being one.
+STAND_IN = re.compile(r"(?i)(?:none|null|true|false|required|optional|missing|wrong|hidden|string|str|your.*|[x*.]+|[$%{\[(].*)$")
 REDACTED = "[SECRET]"
 #: Words that speak for a credential, and words that speak for some other long string.
 FOR = re.compile(r"(?i)key|token|secret|passw|pwd|auth|bearer|credential|login")
@@ -58,6 +73,11 @@ def described(value: str, before: str, after: str, path: str) -> list[float]:
         float(bool(re.search(r"[=:]\s*[\"']?$", before))),
         float(after[:1] in ("\"", "'")),
         float(bool(SAMPLE_PATH.search(path))),
+        float(bool(ASSIGNED.search(before))),
+        float(bool(PASSWORD.search(before))),
+        float(bool(PREFIX.match(value))),
+        float(bool(STAND_IN.match(value))),
+        float(after[:1] == "="),
     ]
 
 
@@ -117,7 +137,7 @@ def train(rows: np.ndarray, secret: np.ndarray, trees: int = 40, depth: int = 9,
     return Forest([grow() for _ in range(trees)])
 
 
-def example_findings(number: int = 3000, seed: int = 9) -> list[tuple[str, str, str, str, bool]]:
+def example_findings(number: int = 6000, seed: int = 9) -> list[tuple[str, str, str, str, bool]]:
     """Made-up findings (value, before, after, path, secret) to start a forest with. None of
     the values was ever a credential."""
     dice = random.Random(seed)
@@ -127,12 +147,24 @@ def example_findings(number: int = 3000, seed: int = 9) -> list[tuple[str, str,
     prose = lambda: " ".join(some("etaoinshrdlu", dice.randint(2, 9)) for _ in range(dice.randint(1, 5))) + " "
     ask = lambda: dice.choice(("token", "api_key", "secret", "password", "auth", "access_key", "Authorization: Bearer"))
     tell = lambda: dice.choice(("commit", "sha256", "md5", "checksum", "uuid", "digest", "build", "revision", "file", "order"))
+    name = lambda: (lambda n: dice.choice((n, n.upper(), f"DB_{n.upper()}")))(dice.choice(("password", "passwd", "pwd")))
+    key = lambda: (lambda n: dice.choice((n, n.upper())))(dice.choice(("token", "api_key", "secret", "auth_token", "access_key")))
+    set_ = lambda: dice.choice(("=", " = ", ": ", '="', ' = "', '": "'))
+    quoted = lambda before, after=" ": "\"" if before.endswith("\"") else after
+    put = lambda value, before: (value, before, quoted(before))
+    letters = "etaoinshrdlucmpgbfwykv"
     real = (
         lambda: ("AKIA" + some(upper, 16), dice.choice((prose(), f"{prose()}{ask()} = \"")), dice.choice((" ", "\""))),
         lambda: (some(hexa, dice.choice((32, 40, 64))), f"{prose()}{ask()} {dice.choice('=:')} {dice.choice((chr(34), ''))}", dice.choice(("\"", " "))),
         lambda: (some(mixed_ + "+/", dice.randint(24, 64)), f"{prose()}{ask()}{dice.choice(('=', ': ', ' '))}", " "),
         lambda: (dice.choice(("ghp_", "sk-", "xoxb-", "glpat-")) + some(mixed_, dice.randint(20, 40)), prose(), " "),
         lambda: (some(mixed_, dice.randint(28, 48)), prose(), " "),
+        lambda: ("AKIA" + some(string.ascii_uppercase, 16), prose(), " "),
+        lambda: (some(string.ascii_letters, dice.randint(20, 48)), f"{prose()}{key()}{set_()}", " "),
+        lambda: put(some(mixed_ + "!@#$%*", dice.randint(6, 15)), f"{prose()}{dice.choice((name, key))()}{set_()}"),
+        lambda: put(some(letters, dice.randint(4, 9)) + some(string.digits, dice.randint(1, 4)) + dice.choice(("", "!")), f"{prose()}{name()}{dice.choice((set_(), ' is '))}"),
+        lambda: put(some(letters, dice.randint(5, 15)), f"{prose()}{name()}{set_()}"),
+        lambda: put(some(string.digits, dice.randint(4, 10)), f"{prose()}{name()}{set_()}"),
     )
     other = (
         lambda: (some(hexa, dice.choice((32, 40, 64))), f"{prose()}{tell()} {dice.choice(('', '= ', ': '))}", " "),
@@ -143,6 +175,15 @@ def example_findings(number: int = 3000, seed: int = 9) -> list[tuple[str, str,
         lambda: (some("etaoinshrdlu", dice.randint(16, 26)) + some(string.digits, 1), prose(), " "),
         lambda: ("-".join((some("2", 1) + some(string.digits, 3), word(), word(), some(string.digits, 2))), prose(), " "),
         lambda: (dice.choice("x0A") * dice.randint(16, 40) + "1", f"{ask()} = \"", "\""),
+        lambda: (some(letters, dice.randint(1, 14)), f"{prose()}{dice.choice((name, key))()}{dice.choice((' ', ' is '))}", dice.choice((" ", ".", ","))),
+        lambda: (dice.choice("=:"), f"{prose()}{dice.choice((name, key))()} ", " "),
+        lambda: put(word(), f"{prose()}{key()}{set_()}"),
+        lambda: put(dice.choice(("None", "null", "required", "********", "xxxx", "${SECRET}", "%s", "your-own")), f"{prose()}{dice.choice((name, key))()}{set_()}"),
+        lambda: (dice.choice((str, str.capitalize, str.upper))(some(letters, dice.randint(16, 30))), prose(), dice.choice((" ", ".", ","))),
+        lambda: (dice.choice("_-/").join(word() for _ in range(dice.randint(3, 5))), prose(), dice.choice((" ", "."))),
+        lambda: ("".join(word().capitalize() for _ in range(dice.randint(3, 5))), prose(), dice.choice((" ", "("))),
+        lambda: (dice.choice("-_/+") * dice.randint(16, 60), prose(), " "),
+        lambda: ("_".join((word(), word(), key())).upper(), dice.choice((prose(), "export ")), "=" + some(mixed_, 20)),
     )
     out = []
     for k in range(number):
@@ -161,15 +202,12 @@ def trained(findings: list[tuple[str, str, str, str, bool]] | None = None) -> Fo
 
 def _found(text: str, path: str) -> tuple[list[tuple[int, int]], list[list[float]]]:
     """Places of all candidates of a text, and what the forest sees of them."""
-    spans, rows = [], []
-    for match in CANDIDATE.finditer(text):
-        value = match[0]
-        if value.isalpha() or not any(map(str.isdigit, value)):
-            continue
-        a, b = match.span()
-        spans.append((a, b))
-        rows.append(described(value, text[max(0, a - AROUND) : a], text[b : b + AROUND], path))
-    return spans, rows
+    spans = {match.span() for match in LONG.finditer(text)}
+    folded = text.casefold()
+    if any(name in folded for name in NAMES):
+        spans |= {match.span(match.lastindex) for match in NAMED.finditer(text)}
+    places = sorted(spans)
+    return places, [described(text[a:b], text[max(0, a - AROUND) : a], text[b : b + AROUND], path) for a, b in places]
 
 
 def findings(docs: DataFrame, forest: Forest, path: Column | None = None) -> DataFrame:
@@ -208,8 +246,8 @@ def without_secrets(docs: DataFrame, forest: Forest) -> DataFrame:
             parts, at = [], 0
             for (a, b), chance in zip(spans, forest.chance(np.array(rows))):
                 if chance >= 0.5:
-                    parts += [text[at:a], REDACTED]
-                    at = b
+                    parts += [text[at:a], REDACTED] if a >= at else []
+                    at = max(at, b)
             return "".join(parts) + text[at:]
 
         return texts.combine(paths, one)
