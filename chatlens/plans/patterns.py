@@ -79,7 +79,7 @@ def moderation_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Word2Vec vectors of chat tokens and emotes."""
+    """Vectors of all chat tokens and emotes, learned from their contexts."""
     from chatlens.operators import learn
 
     return learn.token_embeddings(Tables(spark, folder).chat_comments)

@@ -1,12 +1,15 @@
 """Approximate aggregates and sampling, checked against exact answers within their bounds."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from chatlens.functions.text import lower_tokens
 from chatlens.operators import tokens
 from chatlens.operators.activity import comments_once, token_rows, with_channel, with_compound
+from chatlens.operators.learn import token_embeddings
 from chatlens.operators.sentiment import word_table
 from chatlens.sources.tables import Tables
 
@@ -71,3 +74,14 @@ def test_sample_is_reproducible_and_sized(t):
     for r in t.chat_comments.groupBy("content_id").agg(F.count_distinct("_id").alias("n")).collect():
         k = kept.get(r.content_id, 0)
         assert abs(k - 0.01 * r.n) <= 4 * math.sqrt(0.0099 * r.n) + 1
+
+
+def test_every_token_has_a_vector(spark, sf001):
+    comments = Tables(spark, sf001).chat_comments
+    bodies = comments_once(comments, "body").where("body is not null")
+    used = Counter(token for row in bodies.select(lower_tokens(F.col("body")).alias("tokens")).collect() for token in row.tokens)
+    assert min(used.values()) < 5 <= max(used.values())
+    for least in (5, max(used.values()) + 1):
+        rows = token_embeddings(comments, min_count=least).collect()
+        assert len(rows) == len(used) and {r.token: r.occurrences for r in rows} == used
+        assert all(len(r.vector) == 32 and any(r.vector) and None not in r.vector for r in rows)
