@@ -186,3 +186,17 @@ def test_stream_job_resumes_in_its_store(spark, data_dir, tmp_path):
     assert first
     assert sorted(streams.stream_chat_rate(spark, folder, store=store).collect()) == first
     assert len(list((tmp_path / "rate" / "checkpoint" / "commits").glob("[0-9]*"))) == 1
+
+
+def test_badge_columns_found_in_the_data(spark, sf001):
+    from chatlens.operators.messages import MESSAGE_KEY, badge_columns, discovered_badge_columns
+
+    comments, videos = Tables(spark, sf001).chat_comments, Tables(spark, sf001).videos
+    found = discovered_badge_columns(comments, videos)
+    ids = [name for name in found.columns if name not in MESSAGE_KEY]
+    used = comments.join(videos, comments.content_id == videos.id, "left_semi").selectExpr("inline(message.user_badges)")
+    assert ids == sorted(r[0] for r in used.where("_id is not null").select("_id").distinct().collect()) and ids
+    given = badge_columns(comments, videos, {name: name for name in ids})
+    assert found.count() == given.count() and found.exceptAll(given).isEmpty()
+    none = comments.where("size(message.user_badges) = 0 or message.user_badges is null")
+    assert discovered_badge_columns(none, videos, keep_unbadged=True).columns == MESSAGE_KEY
