@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Write ``frame`` as a compressed table beside the session's checkpoints and read it back,
-    so that later steps neither repeat its work nor depend on the machines that did it."""
-    spark = frame.sparkSession
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path beside the session's checkpoints that nothing uses yet."""
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder on shared storage for this job")
-    path = f"{folder}/table-{uuid.uuid4().hex}"
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` as a compressed table beside the session's checkpoints and read it back,
+    so that later steps neither repeat its work nor depend on the machines that did it."""
+    path = new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
