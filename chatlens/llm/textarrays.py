@@ -88,11 +88,11 @@ def text_chunks(batch: pa.RecordBatch, column: str, size: int = CHUNK_BYTES) ->
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, blanks: tuple[int, ...] = BLANKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the index of the first word of each row (with the
-    number of all words at its end)."""
+    number of all words at its end). ``blanks`` are the bytes between words."""
     table = np.ones(256, dtype=bool)
-    table[list(BLANKS)] = False
+    table[list(blanks)] = False
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = table[data]
     before = np.zeros(len(data) + 1, dtype=bool)
