@@ -13,7 +13,8 @@ All ids in file order are one long stream. ``token_positions`` tells where in it
 starts, from the numbers alone; ``tokens_between`` cuts any part out of it.
 
 White space is dropped by the tokenizer, so texts are cut at it and each distinct word of a task
-is encoded once.
+is encoded once. If the tokenizer also parts words from the marks behind them, or ignores case,
+words that differ in these only are encoded once as well.
 
 Defined results: a null or empty text is the end id alone; rows with the same doc_id follow each
 other, ordered by text; rows without a doc_id come first; other columns of the input are ignored.
@@ -24,6 +25,8 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,9 @@ END = 2
 #: Uncompressed bytes of a row group and of a page, and the rows that a page holds at most.
 GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 64 << 20, 256 << 10, 2000
 #: Distinct words that a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
+#: Marks that a word is cut at where they follow a letter, if the tokenizer does so as well.
+MARKS = ".,;:!?"
 
 
 def place() -> tuple[Column, Column]:
@@ -47,33 +52,64 @@ def place() -> tuple[Column, Column]:
     return part.alias("part"), F.col("_metadata.row_index").alias("row")
 
 
+LETTERS = np.isin(np.arange(256), np.frombuffer(ascii_letters.encode(), np.uint8))
+
+
 class _Words:
-    """Ids of single words by their hash."""
+    """Ids of single words by their hash, kept in flat arrays."""
 
     def __init__(self, source: str):
+        # One task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.values, self.known = byte_values(), {}
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = [x for x in MARKS if encode(f"a{x}") == encode("a") + encode(x) and not any(x in token for token in special)]
+        self.parted = np.isin(np.arange(256), [ord(x) for x in marks])
+        self.exact = byte_values()
+        self.folded = byte_values(fold_case=encode(ascii_uppercase) == encode(ascii_lowercase))
+        self.special = [token.lower().encode() for token in special]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without words. Sorted hashes, the place of each in ``bounds``, and the ids."""
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.bounds, self.pieces = np.zeros(1, np.int64), np.zeros(0, np.int32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode ``words`` with the sorted ``hashes``, none of which is known yet."""
+        made = [own.ids for own in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, made), np.int64, len(made))
+        flat = np.fromiter(chain.from_iterable(made), np.int32, int(sizes.sum()))
+        at = np.searchsorted(self.hashes, hashes)
+        self.places = np.insert(self.places, at, len(self.bounds) - 1 + np.arange(len(made)))
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
+        self.pieces = np.concatenate((self.pieces, flat))
 
     def ids(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all rows of ``data``, each closed by ``end``, and the offsets of the rows."""
-        starts, ends, firsts = word_bounds(data, offsets)
-        hashes, first, number = np.unique(range_hashes(data, starts, ends, self.values), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        names, text = hashes.tolist(), data.tobytes()
-        fresh = [k for k, name in enumerate(names) if name not in self.known]
-        words = [text[starts[first[k]] : ends[first[k]]].decode("utf-8") for k in fresh]
-        for k, made in zip(fresh, self.tokenizer.encode_batch(words, add_special_tokens=False)):
-            self.known[names[k]] = np.array(made.ids, dtype=np.int32)
-        pieces = [self.known[name] for name in names] + [np.array([end], dtype=np.int32)]
-        bounds = np.concatenate(([0], np.cumsum([len(x) for x in pieces])))
+        text = data.tobytes()
+        behind = np.flatnonzero(LETTERS[data[:-1]] & self.parted[data[1:]]) + 1
+        starts, ends, _ = word_bounds(data, np.concatenate((offsets, behind)))
+        firsts = np.searchsorted(starts, offsets)
+        # Special tokens count in their own case only.
+        low = text.lower()
+        values = self.exact if any(token in low for token in self.special) else self.folded
+        hashes, first, number = np.unique(range_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
+            self._forget()
+        fresh = np.append(self.hashes, np.uint64(0))[np.searchsorted(self.hashes, hashes)] != hashes
+        words = [text[a:b].decode("utf-8") for a, b in zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist())]
+        self._learn(hashes[fresh], words)
+        places = self.places[np.searchsorted(self.hashes, hashes)]
         # The end id is one more word behind the last word of every row.
-        chosen = np.insert(number.astype(np.int64), firsts[1:], len(names))
-        ids, reached = picked(np.concatenate(pieces), bounds, chosen)
+        chosen = np.insert(places[number], firsts[1:], len(self.bounds) - 1)
+        ids, reached = picked(np.append(self.pieces, np.int32(end)), np.append(self.bounds, self.bounds[-1] + 1), chosen)
         return ids, np.concatenate(([0], reached[firsts[1:] + np.arange(len(offsets) - 1)]))
 
 

@@ -129,6 +129,7 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, tmp_path, tokenizer_file
 
     dice = random.Random(11)
     texts = [None, "", " \n", "One word", "One word", "é漢😀 é x y​z", "</s> <s> <unk> [MASK] <|end|>", "a\x00b \x1c c", "x" * 20_000, "don't stop; 3.14!"]
+    texts += ["<|endoftext|> <|ENDOFTEXT|> a<|endoftext|>b", "U.S. e.g., IT'S end.) 'Tis É. é. A\u0301. a,b;c", "END end. End, <|StartOfText|>"]
     texts += [" ".join(dice.choice(("river", "Stone", "naïve", "42", "end.", "(walks)")) for _ in range(dice.randrange(200))) for _ in range(300)]
     ids = [5 * k - 40 for k in range(len(texts))]
     docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(5)
