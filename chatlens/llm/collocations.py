@@ -11,25 +11,29 @@ within a piece. Each language is counted by itself.
 3. Each shard indexes the stretches where frequent pairs follow each other, now in both
    directions. From every pair, intervals are extended to the left and to the right up to four
    words, with counts; these are summed across shards as well.
+4. One shard for each frequent phrase looks up its words.
 
-So a phrase is only sent if all its pairs of words are frequent, and the counts of the phrases
-that remain are complete.
+Sums travel as sorted hashes, packed by range: every range of hashes meets in one task, which
+tells the shards which of their phrases are frequent. So no phrase is sent as text before its
+count is complete and high enough. The first two sums only rule phrases out; 48 bits of a hash do
+for them.
 
 Defined results: a null language is ``und``; null and empty texts hold no words; repeated rows
-count each time; words and pairs are told apart by 64-bit hashes, phrases by their text.
+count each time; words and phrases are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.bpe import packed, picked, unpacked
+from chatlens.llm.bpe import picked
 from chatlens.llm.stored import stored
 from chatlens.llm.textarrays import BASE, byte_values, mixed, range_hashes, text_chunks, word_bounds
 
@@ -41,6 +45,10 @@ INSIDE = 80
 #: Phrases kept for each language.
 TOP = 2000
 SHARD_BYTES = 16 << 20
+#: Words of the corpus for each range of hashes that is summed at once.
+RANGE_WORDS = 4 << 20
+#: The part of a hash that is enough to rule phrases out.
+ROUGH = ~np.uint64(0xFFFF)
 PIECE_ENDS = tuple(b".,;:!?\n\x0b\x0c\r")
 
 
@@ -67,20 +75,28 @@ class _Shard:
         self.numbers.append(np.insert(number + self.seen + 1, np.flatnonzero(new), 0))
         self.seen += len(hashes)
 
-    def close(self) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray]:
-        """Word numbers from 1 on, hashes of the words, the words, and how often each occurs."""
-        hashes, first, number = np.unique(np.concatenate(self.hashes), return_index=True, return_inverse=True)
+    def close(self) -> tuple[np.ndarray, list[bytes]]:
+        """Word numbers from 1 on, and the words. Frequent words have low numbers, which pack well."""
+        _, first, number = np.unique(np.concatenate(self.hashes), return_index=True, return_inverse=True)
         numbers = np.append(-1, number)[np.concatenate(self.numbers)]
-        counts = np.bincount(numbers + 1, minlength=len(hashes) + 1)[1:]
-        # Frequent words get low numbers, which pack well.
-        order = np.argsort(-counts, kind="stable")
+        order = np.argsort(-np.bincount(numbers + 1, minlength=len(first) + 1)[1:], kind="stable")
         rank = np.zeros(len(order) + 1, dtype=np.int64)
         rank[order] = np.arange(len(order)) + 1
-        return rank[numbers], hashes[order], [self.words[k] for k in first[order]], counts[order]
+        return rank[numbers], [self.words[k] for k in first[order]]
+
+
+def _packed(array: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, compressed."""
+    return zstandard.compress(array.view(np.uint8).reshape(len(array), array.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def shards(docs: DataFrame) -> DataFrame:
-    """The texts as shards: shard, lang, n_words, numbers, hashes, counts, sizes and words."""
+    """The texts as shards: shard, lang, n_words, numbers, and the sizes and bytes of the words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, open_, held, made = byte_values(), {}, 0, TaskContext.get().partitionId() << 32
@@ -90,12 +106,12 @@ def shards(docs: DataFrame) -> DataFrame:
             for lang, shard in open_.items():
                 if not shard.seen:
                     continue
-                numbers, hashes, words, counts = shard.close()
+                numbers, words = shard.close()
                 made += 1
-                arrays = [numbers.astype(np.uint32), hashes, counts.astype(np.uint32), np.array([len(x) for x in words], np.uint32), np.frombuffer(b"".join(words), np.uint8)]
+                arrays = [numbers.astype(np.uint32), np.array([len(x) for x in words], np.uint32), np.frombuffer(b"".join(words), np.uint8)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([made]), pa.array([lang]), pa.array([int(counts.sum())]), *(pa.array([packed(x)], pa.binary()) for x in arrays)],
-                    names=["shard", "lang", "n_words", "numbers", "hashes", "counts", "sizes", "words"],
+                    [pa.array([made]), pa.array([lang]), pa.array([int((numbers > 0).sum())]), *(pa.array([_packed(x)], pa.binary()) for x in arrays)],
+                    names=["shard", "lang", "n_words", "numbers", "sizes", "words"],
                 )
 
         for batch in batches:
@@ -113,7 +129,7 @@ def shards(docs: DataFrame) -> DataFrame:
         yield from rows()
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return texts.mapInArrow(run, "shard long, lang string, n_words long, numbers binary, hashes binary, counts binary, sizes binary, words binary")
+    return texts.mapInArrow(run, "shard long, lang string, n_words long, numbers binary, sizes binary, words binary")
 
 
 class Bwt:
@@ -171,12 +187,11 @@ def pairs_of(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return number, word[own], count
 
 
-def phrases_of(numbers: np.ndarray, frequent: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def phrases_of(numbers: np.ndarray, known: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Phrases of two to ``LONGEST`` words, as rows of word numbers, with their counts.
 
-    ``frequent`` holds the sorted pairs (first << 32 | second) that a phrase can consist of.
-    Pairs grow to the left and then to the right, each in the index of that direction."""
-    known = lambda a, b: np.isin(a << 32 | b, frequent)
+    ``known`` tells which pairs (rows of two) a phrase can consist of. Phrases grow to the
+    left and to the right in turn, each time in the index of that direction."""
     ahead, back = Bwt(numbers), Bwt(numbers[::-1].copy())
     word, low, size = _intervals(np.sort(numbers))
     phrase, other = word[:, None], low
@@ -185,89 +200,173 @@ def phrases_of(numbers: np.ndarray, frequent: np.ndarray) -> Iterator[tuple[np.n
             # To the right: the index of the reversed text puts numbers behind the phrase.
             own, number, other, size, low = back.extended(other, size, low)
             phrase = np.column_stack((phrase[own], number))
-            real = known(phrase[:, -2], number)
+            real = known(phrase[:, -2:])
         else:
             own, number, low, size, other = ahead.extended(low, size, other)
             phrase = np.column_stack((number, phrase[own]))
-            real = known(number, phrase[:, 1])
+            real = known(phrase[:, :2])
         phrase, low, size, other = phrase[real], low[real], size[real], other[real]
         yield phrase, size
 
 
-ITEMS = "key long, shard long, item long, count long"
-
-
-def _items(key: np.ndarray, shard: int, item: np.ndarray, count: np.ndarray) -> dict[str, pa.Array]:
-    return {"key": pa.array(key.view(np.int64)), "shard": pa.array(np.full(len(key), shard)), "item": pa.array(item.astype(np.int64)), "count": pa.array(count.astype(np.int64))}
-
-
-def _named(hashes: np.ndarray, lang: str) -> np.ndarray:
-    """Hashes of words that differ between languages."""
-    letters = np.frombuffer(lang.encode(), np.uint8)
-    own = range_hashes(letters, np.array([0]), np.array([len(letters)]), byte_values())
-    return mixed(hashes + own * BASE)
-
-
-def _texts(phrases: np.ndarray, words: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The words of each phrase joined by spaces; ``words`` end with a space each."""
-    made, reached = picked(words, bounds, phrases.ravel() - 1)
-    ends = reached[phrases.shape[1] - 1 :: phrases.shape[1]]
-    offsets = np.concatenate(([0], ends - np.arange(len(ends)) - 1))
-    return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(np.delete(made, ends - 1))).cast(pa.string())
+class _Opened:
+    """A shard unpacked: ``numbers`` of its words in order, and what the numbers stand for."""
+
+    def __init__(self, row: dict):
+        self.shard, self.lang = row["shard"], row["lang"]
+        self.numbers = _unpacked(row["numbers"], np.uint32).astype(np.int64)
+        self.ends = np.cumsum(_unpacked(row["sizes"], np.uint32).astype(np.int64))
+        self.data = _unpacked(row["words"], np.uint8)
+        values, letters = byte_values(), np.frombuffer(self.lang.encode(), np.uint8)
+        # Words of different languages get different hashes.
+        own = range_hashes(letters, np.array([0]), np.array([len(letters)]), values)
+        hashes = range_hashes(self.data, np.append(0, self.ends[:-1]), self.ends, values)
+        self.hashes = np.append(np.uint64(0), mixed(hashes + own * BASE))
+
+    def keys(self, phrases: np.ndarray) -> np.ndarray:
+        """A hash of each row of word numbers."""
+        total = np.full(len(phrases), phrases.shape[1], dtype=np.uint64)
+        for column in phrases.T:
+            total = mixed(total * BASE + self.hashes[column])
+        return total
+
+    def texts(self, phrases: np.ndarray) -> pa.Array:
+        """The words of each phrase, joined by spaces."""
+        spaced = np.insert(self.data, self.ends, 32)
+        bounds = np.concatenate(([0], self.ends + np.arange(len(self.ends)) + 1))
+        made, reached = picked(spaced, bounds, phrases.ravel() - 1)
+        ends = reached[phrases.shape[1] - 1 :: phrases.shape[1]]
+        offsets = np.concatenate(([0], ends - np.arange(len(ends)) - 1))
+        return pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(np.delete(made, ends - 1))).cast(pa.string())
+
+
+def _among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``keys`` are in the sorted ``known``."""
+    if not len(known):
+        return np.zeros(len(keys), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
+SUMS = "part int, shard long, keys binary, counts binary"
+PHRASES = "lang string, phrase string, length int, f long"
+
+
+def _rows(part: list[int], shard: list[int], keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.Table:
+    """One row for each array of sorted keys and their counts."""
+    gaps = [_packed(np.diff(own, prepend=np.uint64(0))) for own in keys]
+    columns = [pa.array(part, pa.int32()), pa.array(shard, pa.int64()), pa.array(gaps, pa.binary()), pa.array([_packed(own.astype(np.uint64)) for own in counts], pa.binary())]
+    return pa.table(columns, names=["part", "shard", "keys", "counts"])
+
+
+def _arrays(table: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The keys and counts of every row."""
+    keys = [np.cumsum(_unpacked(own, np.uint64), dtype=np.uint64) for own in table["keys"].to_pylist()]
+    return keys, [_unpacked(own, np.uint64) for own in table["counts"].to_pylist()]
+
+
+def _dealt(shard: int, keys: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
+    """The keys of a shard, sorted and cut into ``parts`` ranges."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    bounds = np.searchsorted((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), np.arange(parts + 1, dtype=np.uint64))
+    own = np.flatnonzero(np.diff(bounds))
+    cut = lambda array: [array[bounds[k] : bounds[k + 1]] for k in own]
+    return _rows(own.tolist(), [shard] * len(own), cut(keys), cut(counts))
+
+
+def _summed(table: pa.Table, least: int, once: bool) -> pa.Table:
+    """Add up one range of all shards and give each shard those of its keys whose sum is at least
+    ``least``; with ``once``, give each key to one shard only, with its sum."""
+    keys, counts = _arrays(table)
+    row = np.repeat(np.arange(len(keys)), [len(own) for own in keys])
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.append(True, np.diff(keys[order]) > 0))
+    sums = np.add.reduceat(counts[order], first)
+    if once:
+        own, sums = order[first[sums >= least]], sums[sums >= least]
+    else:
+        sums = np.repeat(sums, np.diff(np.append(first, len(order))))
+        own, sums = order[sums >= least], sums[sums >= least]
+    back = np.argsort(own)
+    own, sums = own[back], sums[back]
+    bounds = np.searchsorted(row[own], np.arange(table.num_rows + 1))
+    some = np.flatnonzero(np.diff(bounds))
+    cut = lambda array: [array[bounds[k] : bounds[k + 1]] for k in some]
+    return _rows([0] * len(some), table["shard"].take(pa.array(some)).to_pylist(), cut(keys[own]), cut(sums))
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to ``LONGEST`` words that occur at least ``least`` times (lang, phrase,
     length, f), and the number of words of each language (lang, n), from documents (lang, text)."""
     texts = stored(shards(docs))
+    parts = 1 + (texts.agg(F.sum("n_words")).first()[0] or 0) // RANGE_WORDS
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                hashes = _named(unpacked(row["hashes"], np.uint64), row["lang"])
-                yield pa.RecordBatch.from_pydict(_items(hashes, row["shard"], np.arange(len(hashes)) + 1, unpacked(row["counts"], np.uint32)))
-
-    def pairs(left: pa.Table, right: pa.Table) -> pa.Table:
-        """Pairs of frequent words, and each of these words as a pair with nothing."""
-        row = left.to_pylist()[0]
-        own = np.sort(right["item"].to_numpy())
-        hashes, counts = _named(unpacked(row["hashes"], np.uint64), row["lang"]), unpacked(row["counts"], np.uint32)
-        keep = np.zeros(len(hashes) + 1, dtype=bool)
+                text = _Opened(row)
+                every = np.arange(1, len(text.hashes))
+                yield from _dealt(text.shard, text.keys(every[:, None]) & ROUGH, np.bincount(text.numbers)[1:], parts).to_batches()
+
+    def pairs(text: _Opened, frequent: np.ndarray, _: np.ndarray) -> pa.Table:
+        """Pairs of frequent words, and these words alone."""
+        every = np.arange(1, len(text.hashes))
+        own = every[_among(text.keys(every[:, None]) & ROUGH, frequent)]
+        keep = np.zeros(len(text.hashes), dtype=bool)
         keep[own] = True
-        numbers = unpacked(row["numbers"], np.uint32).astype(np.int64)
-        first, second, count = pairs_of(_kept(numbers, keep[numbers]))
-        key = np.append(hashes[own - 1], mixed(hashes[first - 1] * BASE + hashes[second - 1]))
-        return pa.table(_items(key, row["shard"], np.append(own << 32, first << 32 | second), np.append(counts[own - 1], count)))
-
-    def phrases(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = left.to_pylist()[0]
-        numbers, items = unpacked(row["numbers"], np.uint32).astype(np.int64), np.sort(right["item"].to_numpy())
-        alone, frequent = items[items & 0xFFFFFFFF == 0] >> 32, items[items & 0xFFFFFFFF > 0]
-        ends = np.cumsum(unpacked(row["sizes"], np.uint32).astype(np.int64))
-        spaced = np.insert(unpacked(row["words"], np.uint8), ends, 32)
-        bounds = np.concatenate(([0], ends + np.arange(len(ends)) + 1))
-        joined = np.isin(numbers[:-1] << 32 | numbers[1:], frequent)
+        first, second, count = pairs_of(_kept(text.numbers, keep[text.numbers]))
+        keys = np.append(text.keys(own[:, None]), text.keys(np.column_stack((first, second))))
+        return _dealt(text.shard, keys & ROUGH, np.append(np.bincount(text.numbers)[own], count), parts)
+
+    def phrases(text: _Opened, frequent: np.ndarray, _: np.ndarray) -> pa.Table:
+        """Phrases whose pairs are all frequent, and frequent words."""
+        known = lambda pairs: _among(text.keys(pairs) & ROUGH, frequent)
+        every = np.arange(1, len(text.hashes))
+        own = every[_among(text.keys(every[:, None]) & ROUGH, frequent)]
+        joined = (text.numbers[:-1] > 0) & (text.numbers[1:] > 0)
+        joined[joined] = known(np.column_stack((text.numbers[:-1], text.numbers[1:]))[joined])
         within = np.append(joined, False) | np.append(False, joined)
-        found = [(alone[:, None], unpacked(row["counts"], np.uint32)[alone - 1]), *phrases_of(_kept(numbers, within), frequent)]
-        return pa.table({
-            "lang": pa.array([row["lang"]] * sum(len(x) for x, _ in found), pa.string()),
-            "phrase": pa.chunked_array([_texts(x, spaced, bounds) for x, _ in found], pa.string()),
-            "length": pa.array(np.concatenate([np.full(len(x), x.shape[1], np.int32) for x, _ in found])),
-            "count": pa.array(np.concatenate([count.astype(np.int64) for _, count in found])),
-        })
-
-    def by_shard(items: DataFrame, run, schema: str) -> DataFrame:
-        """Give every shard with frequent ``items`` these items."""
-        total = F.sum("count").over(Window.partitionBy("key"))
-        own = items.withColumn("total", total).where(F.col("total") >= least).select("shard", "item")
-        none = pa.table({x.split()[0]: pa.array([], pa.string() if "string" in x else pa.int32() if " int" in x else pa.int64()) for x in schema.split(", ")})
-        some = lambda left, right: run(left, right) if left.num_rows and right.num_rows else none
-        return texts.groupBy("shard").cogroup(own.groupBy("shard")).applyInArrow(some, schema)
-
-    common = texts.select("shard", "lang", "hashes", "counts").mapInArrow(words, ITEMS)
-    found = by_shard(by_shard(common, pairs, ITEMS), phrases, "lang string, phrase string, length int, count long")
-    counted = found.groupBy("lang", "phrase", "length").agg(F.sum("count").alias("f")).where(F.col("f") >= least)
-    return stored(counted), texts.groupBy("lang").agg(F.sum("n_words").alias("n"))
+        found = [(own[:, None], np.bincount(text.numbers)[own]), *phrases_of(_kept(text.numbers, within), known)]
+        return _dealt(text.shard, np.concatenate([text.keys(x) for x, _ in found]), np.concatenate([count for _, count in found]), parts)
+
+    def named(text: _Opened, keys: np.ndarray, sums: np.ndarray) -> pa.Table:
+        """The text of the phrases with these ``keys``, from where they first stand."""
+        out = []
+        for length in range(1, LONGEST + 1):
+            places = np.arange(len(text.numbers) - length + 1)
+            for k in range(length):
+                places = places[text.numbers[places + k] > 0]
+            own = text.keys(text.numbers[places[:, None] + np.arange(length)])
+            real = _among(own, keys)
+            which, first = np.unique(np.searchsorted(keys, own[real]), return_index=True)
+            phrase = text.numbers[places[real][first][:, None] + np.arange(length)]
+            out.append(pa.table({
+                "lang": pa.array([text.lang] * len(which), pa.string()), "phrase": text.texts(phrase),
+                "length": pa.array(np.full(len(which), length, np.int32)), "f": pa.array(sums[which].astype(np.int64)),
+            }))
+        return pa.concat_tables(out)
+
+    def by_shard(found: DataFrame, run: Callable[[_Opened, np.ndarray, np.ndarray], pa.Table], schema: str) -> DataFrame:
+        """Give every shard the keys that were found frequent."""
+
+        def opened(left: pa.Table, right: pa.Table) -> pa.Table:
+            if not right.num_rows:
+                return none
+            keys, counts = (np.concatenate(x) for x in _arrays(right))
+            order = np.argsort(keys)
+            return run(_Opened(left.to_pylist()[0]), keys[order], counts[order])
+
+        none = _rows([], [], [], []) if schema == SUMS else pa.table([[], [], [], []], schema=pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("length", pa.int32()), ("f", pa.int64())]))
+        return texts.groupBy("shard").cogroup(found.groupBy("shard")).applyInArrow(opened, schema)
+
+    def summed(sums: DataFrame, once: bool = False) -> DataFrame:
+        return sums.groupBy("part").applyInArrow(lambda table: _summed(table, least, once), SUMS)
+
+    found = summed(texts.mapInArrow(words, SUMS))
+    found = summed(by_shard(found, pairs, SUMS))
+    found = summed(by_shard(found, phrases, SUMS), once=True)
+    return stored(by_shard(found, named, PHRASES)), texts.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST, inside: int = INSIDE, top: int = TOP) -> DataFrame:
