@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatlens.llm.stored import stored
+
 DIMENSIONS = ("source", "lang", "topic")
 #: Below 1, rare values get a larger share than they have; 1 would leave the mix as it is.
 POWER = 0.7
@@ -52,13 +54,14 @@ def raked(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     for name, target in targets.items():
         cells = _same(cells, target.withColumnRenamed("target", f"target_{name}"), [name])
-    cells = cells.withColumn("weight", F.col("tokens")).checkpoint()
+    cells = stored(cells.withColumn("weight", F.col("tokens")))
     before = None
     while True:
         for name in targets:
             sums = cells.groupBy(name).agg(F.sum("weight").alias("now"))
             cells = _same(cells, sums, [name]).withColumn("weight", F.col("weight") * F.col(f"target_{name}") * total / F.col("now")).drop("now")
-        cells = cells.checkpoint()
+        # A table read back has a new size estimate; a checkpoint would multiply the old ones each round.
+        cells = stored(cells)
         off = 0.0
         for name in targets:
             gaps = cells.groupBy(name).agg(F.abs(F.sum("weight") / (F.first(f"target_{name}") * total) - 1).alias("gap"))
@@ -82,8 +85,8 @@ def mixed(docs: DataFrame, topic: Column | None = None, keep: float = KEEP, powe
     (how often the document is drawn on average), ``copies`` (how often it is drawn), ``chance``
     (that it is drawn at all) and ``sampled``. Columns of these names are replaced."""
     rows = docs.withColumns({"topic": text_form() if topic is None else topic, "tokens": tokens()})
-    cells = rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    cells = raked(cells, {name: tempered(cells, name, power) for name in DIMENSIONS}).select(*DIMENSIONS, "tokens", "weight").checkpoint()
+    cells = stored(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
+    cells = raked(cells, {name: tempered(cells, name, power) for name in DIMENSIONS}).select(*DIMENSIONS, "tokens", "weight")
     grown = cells.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("weight"))
     grown = F.broadcast(grown) if cells.count() <= SMALL else grown
     draws = F.col("weight") * keep

@@ -1,7 +1,8 @@
 """Secret scans: strings that could be credentials, judged by a random forest.
 
-A scan for credentials finds every long string, and strings of any length after words such as
-password, key or token. Most are something else: checksums, identifiers, file names, prose. The forest learns from labelled findings which are real.
+A scan for credentials finds every long string, strings of any length after words such as
+password, key or token, passwords in URLs, and whole private keys. Most are something else:
+checksums, identifiers, file names, prose. The forest learns from labelled findings which are real.
 It looks at the string (length, changes between kinds of characters, how much of it common
 words cover), at the words before and after it, and at the path of its document.
 
@@ -29,16 +30,22 @@ from pyspark.sql import functions as F
 #: A long string. It ends before = unless that pads it, so ``NAME=value`` is two strings.
 LONG = re.compile(r"[A-Za-z0-9+/_\-]{16,}(?:={1,2}(?![\w+/=\"'\-]))?")
 NAMES = ("key", "token", "secret", "passw", "pwd", "auth", "bearer", "credential", "login")
-#: A word for credentials and, looking ahead, the value after it: in quotes, or up to a blank.
-NAMED = re.compile(
-    rf"(?i)(?:{'|'.join(NAMES)})[\w\-]*[\"']?"
-    r"(?=(?:\s*[=:]\s*|\s+is\s+|\s+)(?:\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?([^\s\"'<>]*[^\s\"'<>.,;:)])))"
-)
+#: A word that names a credential, with the quote behind it.
+NAMED = re.compile(rf"(?i)(?<![\w\-])[\w\-]*?(?:{'|'.join(NAMES)})[\w\-]*+[\"']?+")
+ASSIGNS = re.compile(r"\s*[=:]")
+BETWEEN = r"(?:\s*[=:]\s*|\s+is\s+|\s+)"
+#: The value behind such a word: in quotes, or up to a blank.
+QUOTED = re.compile(rf"{BETWEEN}(?:\"([^\"\n]+)\"|'([^'\n]+)')")
+BARE = re.compile(rf"{BETWEEN}[\"']?([^\s\"'<>]*[^\s\"'<>.,;:)])")
+#: The password of a URL, and a whole private key.
+URL = re.compile(r"://[^\s/:@\"'<>]*+:([^\s/@\"'<>]++)@")
+PRIVATE = re.compile(r"(-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----)")
 #: What directly precedes a value that is assigned to a credential's name, and to a password's.
 ASSIGNED = re.compile(rf"(?i)(?:{'|'.join(NAMES)})[\w\-]*[\"']?\s*[=:]\s*[\"']?$")
+IN_URL = re.compile(r"://[^\s/:@]*:$")
 PASSWORD = re.compile(r"(?i)(?:passw|pwd)[\w\-]*[\"']?(?:\s*[=:]\s*|\s+is\s+)[\"']?$")
 #: How the keys of well-known services start.
-PREFIX = re.compile(r"AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-|glpat-")
+PREFIX = re.compile(r"-----BEGIN|AKIA|ASIA|gh[opsu]_|sk-|xox[abp]-|glpat-")
 #: Values that stand for a credential without being one.
 STAND_IN = re.compile(r"(?i)(?:none|null|true|false|required|optional|missing|wrong|hidden|string|str|your.*|[x*.]+|[$%{\[(].*)$")
 REDACTED = "[SECRET]"
@@ -78,6 +85,7 @@ def described(value: str, before: str, after: str, path: str) -> list[float]:
         float(bool(PREFIX.match(value))),
         float(bool(STAND_IN.match(value))),
         float(after[:1] == "="),
+        float(bool(IN_URL.search(before)) and after[:1] == "@"),
     ]
 
 
@@ -150,6 +158,7 @@ def example_findings(number: int = 6000, seed: int = 9) -> list[tuple[str, str,
     name = lambda: (lambda n: dice.choice((n, n.upper(), f"DB_{n.upper()}")))(dice.choice(("password", "passwd", "pwd")))
     key = lambda: (lambda n: dice.choice((n, n.upper())))(dice.choice(("token", "api_key", "secret", "auth_token", "access_key")))
     set_ = lambda: dice.choice(("=", " = ", ": ", '="', ' = "', '": "'))
+    url = lambda: f"{dice.choice(('https', 'postgres', 'redis', 'amqp'))}://{dice.choice((word(), ''))}:"
     quoted = lambda before, after=" ": "\"" if before.endswith("\"") else after
     put = lambda value, before: (value, before, quoted(before))
     letters = "etaoinshrdlucmpgbfwykv"
@@ -165,6 +174,8 @@ def example_findings(number: int = 6000, seed: int = 9) -> list[tuple[str, str,
         lambda: put(some(letters, dice.randint(4, 9)) + some(string.digits, dice.randint(1, 4)) + dice.choice(("", "!")), f"{prose()}{name()}{dice.choice((set_(), ' is '))}"),
         lambda: put(some(letters, dice.randint(5, 15)), f"{prose()}{name()}{set_()}"),
         lambda: put(some(string.digits, dice.randint(4, 10)), f"{prose()}{name()}{set_()}"),
+        lambda: (dice.choice((some(letters, dice.randint(5, 12)), some(mixed_ + "!$%", dice.randint(6, 24)))), f"{prose()}{url()}", f"@{word()}"),
+        lambda: (f"-----BEGIN {(kind := dice.choice(('', 'RSA ', 'EC ')))}PRIVATE KEY-----\n{some(mixed_ + '+/', dice.randint(100, 1600))}\n-----END {kind}PRIVATE KEY-----", prose(), "\n"),
     )
     other = (
         lambda: (some(hexa, dice.choice((32, 40, 64))), f"{prose()}{tell()} {dice.choice(('', '= ', ': '))}", " "),
@@ -183,6 +194,7 @@ def example_findings(number: int = 6000, seed: int = 9) -> list[tuple[str, str,
         lambda: (dice.choice("_-/").join(word() for _ in range(dice.randint(3, 5))), prose(), dice.choice((" ", "."))),
         lambda: ("".join(word().capitalize() for _ in range(dice.randint(3, 5))), prose(), dice.choice((" ", "("))),
         lambda: (dice.choice("-_/+") * dice.randint(16, 60), prose(), " "),
+        lambda: (dice.choice(("None", "xxxx", "********", "${SECRET}", "%s", "your-own")), f"{prose()}{url()}", f"@{word()}"),
         lambda: ("_".join((word(), word(), key())).upper(), dice.choice((prose(), "export ")), "=" + some(mixed_, 20)),
     )
     out = []
@@ -200,12 +212,25 @@ def trained(findings: list[tuple[str, str, str, str, bool]] | None = None) -> Fo
     return train(np.array([described(*x[:4]) for x in findings]), np.array([x[4] for x in findings], dtype=float))
 
 
+def _values(text: str) -> set[tuple[int, int]]:
+    """Places of the values behind words that name credentials. A bare value ends before the next
+    such word that is given a value, so no part of a text is read for more than one of them."""
+    spans, stop = set(), len(text)
+    for end, start in [(match.end(), match.start()) for match in NAMED.finditer(text)][::-1]:
+        if found := QUOTED.match(text, end) or BARE.match(text, end, stop):
+            spans.add(found.span(found.lastindex))
+        if ASSIGNS.match(text, end):
+            stop = start - (text[start - 1 : start] in ("&", "?", ";", ",", "|"))
+    return spans
+
+
 def _found(text: str, path: str) -> tuple[list[tuple[int, int]], list[list[float]]]:
     """Places of all candidates of a text, and what the forest sees of them."""
     spans = {match.span() for match in LONG.finditer(text)}
+    spans |= {match.span(1) for kind in (URL, PRIVATE) for match in kind.finditer(text)}
     folded = text.casefold()
     if any(name in folded for name in NAMES):
-        spans |= {match.span(match.lastindex) for match in NAMED.finditer(text)}
+        spans |= _values(text)
     places = sorted(spans)
     return places, [described(text[a:b], text[max(0, a - AROUND) : a], text[b : b + AROUND], path) for a, b in places]
 

@@ -18,6 +18,21 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def stored(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as a compressed table beside the session's checkpoints and read it back,
     so that later steps neither repeat its work nor depend on the machines that did it."""
-    path = new_folder(frame.sparkSession, "table")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return Stored(frame).table
+
+
+class Stored:
+    """A table written by :func:`stored` that can be deleted once nothing reads it any more."""
+
+    def __init__(self, frame: DataFrame):
+        self.spark, self.path = frame.sparkSession, new_folder(frame.sparkSession, "table")
+        frame.write.parquet(self.path)
+        self.table = self.spark.read.schema(frame.schema).parquet(self.path)
+        del frame
+        # Spark deletes shuffle files when the driver's garbage collector finds their data frame
+        # unused. Without a collection here, those of all steps would pile up.
+        self.spark.sparkContext._jvm.System.gc()
+
+    def delete(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
