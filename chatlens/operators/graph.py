@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.time import instant
 from chatlens.operators.activity import comments_once, with_channel
-from chatlens.session import run_dir, shared_dir
+from chatlens.session import run_dir, shared_dir, written
 
 
 def channel_audiences(comments: DataFrame, videos: DataFrame) -> DataFrame:
@@ -62,16 +62,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     Each round gives every node the smallest label of its neighbours and then that label's own
     label, so long chains shrink quickly. Rounds go on until no label changes; labels are
-    checkpointed, so the lineage stays one round deep."""
-    shared_dir(nodes.sparkSession)
+    written as a table, so a plan stays one round deep."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
+    both = written(both, "edges")
+    labels = written(nodes.select(F.col("node"), F.col("node").alias("label")).distinct(), "labels")
     while True:
         offers = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         near = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
         further = labels.select(F.col("node").alias("label"), F.col("label").alias("_next"))
-        new = near.join(further, "label", "left").select("node", F.least("label", "_next").alias("label")).checkpoint()
+        new = written(near.join(further, "label", "left").select("node", F.least("label", "_next").alias("label")), "labels")
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old"))
         labels = new
         if changed.isEmpty():

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -32,3 +32,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def written(frame: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``frame`` under the shared folder and read it back. Rounds that build on each other
+    need this: a checkpoint keeps its size estimate, and joins would multiply it every round."""
+    path = f"{run_dir(frame.sparkSession, name)}/rows"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

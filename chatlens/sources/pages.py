@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens import schemas
-from chatlens.session import shared_dir
+from chatlens.session import written
 
 HEAD = "\u0000first"  # stands for the missing cursor of a chain's first page
 
@@ -123,9 +123,8 @@ def follow_chains(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     two positions means the chain loops; a last page whose ``_next`` names no good page
     means it is broken.
     """
-    shared_dir(links.sparkSession)
     # The links are read by every round below; keep one parsed copy.
-    links = links.checkpoint()
+    links = written(links, "links")
     longest = links.groupBy("vod_id").count().agg(F.max("count")).first()[0] or 1
     # Jump tables J_0..J_R reach every position up to 2^(R+1) - 1 >= longest, which also
     # reaches the first repeated position of any loop among a VOD's pages.
@@ -134,21 +133,21 @@ def follow_chains(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = links.select("vod_id", "cur")
     step = links.where(~_ends(F.col("nxt"))).select("vod_id", "cur", F.col("nxt").alias("to"))
     step = step.join(nodes.withColumnRenamed("cur", "to"), ["vod_id", "to"], "left_semi")
-    jumps = [step.checkpoint()]
+    jumps = [written(step, "jumps")]
     for _ in range(rounds):
         j = jumps[-1]
         a, b = j.alias("a"), j.alias("b")
         nxt = a.join(b, (F.col("a.vod_id") == F.col("b.vod_id")) & (F.col("a.to") == F.col("b.cur"))).select(
             F.col("a.vod_id").alias("vod_id"), F.col("a.cur").alias("cur"), F.col("b.to").alias("to")
         )
-        jumps.append(nxt.checkpoint())
+        jumps.append(written(nxt, "jumps"))
 
     reached = links.where(F.col("cur") == HEAD).select("vod_id", "cur", F.lit(0).cast("long").alias("page_no"))
     for k in range(len(jumps) - 1, -1, -1):
         moved = reached.join(jumps[k], ["vod_id", "cur"]).select(
             "vod_id", F.col("to").alias("cur"), (F.col("page_no") + (1 << k)).alias("page_no")
         )
-        reached = reached.unionByName(moved).distinct().checkpoint()
+        reached = written(reached.unionByName(moved).distinct(), "reached")
 
     per_page = reached.groupBy("vod_id", "cur").agg(
         F.count("*").alias("_times"), F.min("page_no").alias("page_no")
