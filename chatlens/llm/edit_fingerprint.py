@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chatlens.llm.stored import stored
+
 WALKS = 2
 SAMPLES = 64
 #: Texts that one task compares with each other; a larger band has a task for each pair of its blocks.
@@ -173,7 +175,7 @@ def near_counts(prints: DataFrame, least: float = 0.8) -> DataFrame:
         own, counts = np.unique(np.concatenate([left, right]), return_counts=True)
         return pa.table({"fingerprint": rows["fingerprint"].take(pa.array(own)), "near": pa.array(counts, pa.int64())})
 
-    found = _band_members(_classes(prints), least).groupBy("task", "low", "high").applyInArrow(run, "fingerprint string, near long")
+    found = _band_members(stored(_classes(prints)), least).groupBy("task", "low", "high").applyInArrow(run, "fingerprint string, near long")
     return found.groupBy("fingerprint").agg(F.sum("near").alias("near"))
 
 
@@ -181,8 +183,9 @@ def near_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """All pairs (doc_id, near_id, likeness) of texts whose fingerprints agree in at least
     ``least`` of the samples. Equal fingerprints are one class, named by its smallest doc_id;
     a text is paired with the name of its class and of each near class with a smaller name."""
-    prints = docs.select("doc_id", fingerprints("text").alias("fingerprint")).where("doc_id is not null").checkpoint()
-    classes = _classes(prints)
+    prints = docs.select("doc_id", fingerprints("text").alias("fingerprint")).where("doc_id is not null")
+    prints = stored(prints)
+    classes = stored(_classes(prints))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(rows: pa.Table) -> pa.Table:

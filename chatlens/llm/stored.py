@@ -26,12 +26,11 @@ class Stored:
 
     def __init__(self, frame: DataFrame):
         self.spark, self.path = frame.sparkSession, new_folder(frame.sparkSession, "table")
+        # Spark deletes shuffle files when the driver's garbage collector finds their plan unused.
+        # Without a collection here, those of all earlier steps would pile up.
+        self.spark.sparkContext._jvm.System.gc()
         frame.write.parquet(self.path)
         self.table = self.spark.read.schema(frame.schema).parquet(self.path)
-        del frame
-        # Spark deletes shuffle files when the driver's garbage collector finds their data frame
-        # unused. Without a collection here, those of all steps would pile up.
-        self.spark.sparkContext._jvm.System.gc()
 
     def delete(self) -> None:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
