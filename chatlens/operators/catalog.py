@@ -182,6 +182,21 @@ def advance_marks(marks: DataFrame, new_vods: DataFrame) -> DataFrame:
     )
 
 
+def skipped_vods(watched: DataFrame, marks: DataFrame, runs: DataFrame) -> DataFrame:
+    """VODs of ``watched`` channels (:func:`watched_vods`) that the marks have passed although no run
+    took them, with ``passed_on``, the day of the run that passed them. Ids needn't follow time, so a VOD
+    listed late can lie below a mark from the start.
+
+    ``marks`` are those before the first run; ``runs`` are the new VODs of all runs with their ``run_date``."""
+    reached = runs.groupBy(F.lower("login").alias("login"), "run_date").agg(F.max("vod_number").alias("_reached"))
+    before = marks.groupBy(F.lower("login").alias("login")).agg(F.max("last_vod_id").alias("_before"))
+    rest = watched.withColumn("vod_number", strict_long(F.col("id"), "VOD id")).join(runs, F.col("id") == runs["vod_id"], "left_anti")
+    rest = rest.join(before, "login", "left").where(F.col("vod_number") > F.coalesce("_before", F.lit(0)))
+    passed = rest.join(reached, "login").where(F.col("vod_number") <= F.col("_reached"))
+    keys = [F.col("user_id").alias("streamer_id"), "login", F.col("id").alias("vod_id"), F.col("title").alias("vod_title"), "created_at", "vod_number"]
+    return passed.groupBy(*keys).agg(F.min("run_date").alias("passed_on"))
+
+
 def vod_catalog(videos: DataFrame) -> DataFrame:
     """One row per VOD with its numeric id, duration in seconds and start instant."""
     return distinct_videos(videos).select(
