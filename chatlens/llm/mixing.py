@@ -26,6 +26,8 @@ KEEP = 0.8
 TOLERANCE = 1e-3
 #: Cells up to which their weights are sent to every task; more are joined by shuffling.
 SMALL = 100_000
+#: Cells that one task scales; more tasks would each write a tiny file every round.
+CELLS_PER_TASK = 500_000
 
 
 def text_form() -> Column:
@@ -51,17 +53,18 @@ def tempered(cells: DataFrame, dimension: str, power: float = POWER) -> DataFram
 
 def raked(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     """Cells with ``weight``, the tokens that each should have: they add up to the targets' shares."""
-    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
+    total, number = cells.agg(F.sum("tokens"), F.count("*")).first()
+    total, tasks = total or 0.0, 1 + number // CELLS_PER_TASK
     for name, target in targets.items():
         cells = _same(cells, target.withColumnRenamed("target", f"target_{name}"), [name])
-    cells = stored(cells.withColumn("weight", F.col("tokens")))
+    cells = stored(cells.withColumn("weight", F.col("tokens")).coalesce(tasks))
     before = None
     while True:
         for name in targets:
             sums = cells.groupBy(name).agg(F.sum("weight").alias("now"))
             cells = _same(cells, sums, [name]).withColumn("weight", F.col("weight") * F.col(f"target_{name}") * total / F.col("now")).drop("now")
         # A table read back has a new size estimate; a checkpoint would multiply the old ones each round.
-        cells = stored(cells)
+        cells = stored(cells.coalesce(tasks))
         off = 0.0
         for name in targets:
             gaps = cells.groupBy(name).agg(F.abs(F.sum("weight") / (F.first(f"target_{name}") * total) - 1).alias("gap"))
