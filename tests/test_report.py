@@ -5,8 +5,8 @@ import os
 
 import pytest
 
+import text_rules as rules
 from chatlens import schemas
-from chatlens.functions import rules
 from chatlens.operators import sentiment
 from chatlens.plans import incremental, report, streams
 from chatlens.plans.report import sentiment_report

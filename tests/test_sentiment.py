@@ -43,7 +43,7 @@ def test_golden_scores(spark, words):
 
 def test_table_scorer_matches_per_text_rules(spark, sf01):
     """The table scorer against the per-text rules over every distinct chat text."""
-    from chatlens.functions import rules
+    import text_rules as rules
     from chatlens.sources.tables import Tables
 
     t = Tables(spark, sf01)
@@ -78,3 +78,20 @@ def test_pivot_scores_parses_and_collapses(spark):
     got = {r["body"]: r for r in sentiment.pivot_scores(long).collect()}
     assert got["a"]["compound"] == 0.5 and got["a"]["negative"] == 0.1 and got["a"]["neutral"] is None
     assert got["b"]["positive"] is None
+
+
+def test_sql_function_equals_the_table_scorer(spark, sf01, words):
+    """Every distinct chat text and odd ones made up here, scored in SQL without Python."""
+    from chatlens.functions.sql import register_sentiment
+    from chatlens.sources.tables import Tables
+
+    odd = [(None,), ("",), ("  ",), ("!!!! ????",), ("x",), ("VERY good, but not BAD?!",), ("good " * 3000,)]
+    texts = Tables(spark, sf01).chat_comments.select("message.body").unionByName(spark.createDataFrame(odd, "body string")).distinct()
+    texts.createOrReplaceTempView("texts_to_score")
+    register_sentiment(spark, words)
+    scored = spark.sql("SELECT body, s.* FROM texts_to_score, LATERAL sentiment(body) AS s")
+    assert "Python" not in scored._jdf.queryExecution().toString()
+    got = {r.body: tuple(r)[1:] for r in scored.collect()}
+    expected = {r.body: tuple(r)[1:] for r in sentiment.score(texts, "body", ["body"], words).collect()}
+    assert got.keys() == expected.keys() and got[None] == (None,) * 4
+    assert all(math.isclose(a, b, abs_tol=1e-9) for k in got if k is not None for a, b in zip(got[k], expected[k]))

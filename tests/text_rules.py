@@ -1,8 +1,4 @@
-"""The scoring rules applied to a single text in plain Python.
-
-This is the per-text form of :mod:`chatlens.operators.sentiment` (same rules, same
-constants), used where a scorer must be callable one text at a time, as from SQL.
-"""
+"""The scoring rules applied to one text at a time in plain Python, to compare the scorers with."""
 
 from __future__ import annotations
 
