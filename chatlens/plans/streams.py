@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from chatlens.functions.time import floor_to, instant
 from chatlens.operators import activity, tokens
 from chatlens.operators.sentiment import word_table
-from chatlens.plans.report import sentiment_report
 from chatlens.session import run_dir
 from chatlens.sources.tables import Tables, stream_path
 from chatlens.streaming.chat_stream import ChatStream, View, comment_stream
+from chatlens.streaming.user_totals import UserTotals
 
 
 def run_views(spark: SparkSession, folder: str, name: str, views: list[View], store: str | None = None) -> ChatStream:
@@ -46,12 +46,12 @@ def stream_chat_rate(spark: SparkSession, folder: str, store: str | None = None)
 
 
 def stream_user_metrics(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """The per-chatter sentiment report, merged per VOD as comments stream in."""
+    """The per-chatter sentiment report; each batch adds its new messages to the totals."""
     t = Tables(spark, folder)
-    words = word_table(t.lexicon, t.modifiers)
-    view = View("user_metrics", lambda c: sentiment_report(c, t.videos, words))
-    s = run_views(spark, folder, "stream_user_metrics", [view], store)
-    return _result(s, view, sentiment_report(s.landed(), t.videos, words))
+    store = store or run_dir(spark, "stream_user_metrics")
+    totals = UserTotals(spark, store, word_table(t.lexicon, t.modifiers))
+    totals.run(comment_stream(spark, stream_path(folder, "chat_comments")), f"{store}/checkpoint")
+    return totals.report(t.videos)
 
 
 def stream_sentiment_windows(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
