@@ -71,20 +71,20 @@ class _Walk:
         return bytes(text[k] for k in np.searchsorted(ends, steps, side="right").tolist())
 
 
-def fingerprint(text: str | None, walks: list[_Walk]) -> str:
-    """Samples of all walks as hexadecimal digits, two for each sample."""
+def fingerprint(text: str | None, walks: list[_Walk]) -> bytes:
+    """Samples of all walks, one byte each."""
     if not text:
-        return "00" * (SAMPLES * WALKS)
+        return bytes(SAMPLES * WALKS)
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     # One byte a character: itself for Latin letters, mixed with the rest of the code otherwise.
     signs = (codes ^ (codes >> np.uint32(8)) * np.uint32(37)).astype(np.uint8).tobytes()
-    return b"".join(walk.samples(signs) for walk in walks).hex()
+    return b"".join(walk.samples(signs) for walk in walks)
 
 
 def fingerprints(text: str) -> Column:
-    """The fingerprint of a text column."""
+    """The fingerprint of a text column, as binary."""
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         walks = shared_walks()
         for texts in batches:
@@ -105,7 +105,7 @@ def likeness(left: str, right: str) -> Column:
     def run(a: pd.Series, b: pd.Series) -> pd.Series:
         if not len(a):
             return pd.Series([], dtype=float)
-        x, y = (np.frombuffer(bytes.fromhex("".join(s)), np.uint8).reshape(len(s), WALKS, SAMPLES) for s in (a, b))
+        x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), WALKS, SAMPLES) for s in (a, b))
         return pd.Series((x == y).mean(axis=2).max(axis=1))
 
     return run(left, right)
@@ -121,7 +121,7 @@ def bands(print_column: str, least: float) -> Column:
     """Hashes of groups of samples; texts that agree in ``least`` of the samples share one."""
     starts = band_starts(least)
     return F.array(*(
-        F.xxhash64(F.lit(walk), F.lit(a), F.substring(print_column, 1 + 2 * (walk * SAMPLES + a), 2 * (b - a)))
+        F.xxhash64(F.lit(walk), F.lit(a), F.substring(print_column, 1 + walk * SAMPLES + a, b - a))
         for walk in range(WALKS) for a, b in zip(starts, [*starts[1:], SAMPLES])
     ))
 
@@ -132,7 +132,7 @@ def _near_rows(rows: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np
     starts = [walk * SAMPLES + a for walk in range(WALKS) for a in band_starts(least)]
     band, number, part, low, high = (rows[name].to_numpy() for name in ("band", "number", "part", "low", "high"))
     order = np.lexsort((part, band))
-    signs = np.frombuffer(bytes.fromhex("".join(rows["fingerprint"].to_pylist())), np.uint8).reshape(-1, WALKS * SAMPLES)[order]
+    signs = np.frombuffer(b"".join(rows["fingerprint"].to_pylist()), np.uint8).reshape(-1, WALKS * SAMPLES)[order]
     band, number, part, columns = band[order], number[order], part[order], np.ascontiguousarray(signs.T)
     ends = np.append(np.flatnonzero(band[1:] != band[:-1]) + 1, len(band))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
@@ -150,10 +150,11 @@ def _near_rows(rows: pa.Table, least: float) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _band_members(classes: DataFrame, least: float) -> DataFrame:
-    """The texts of every band that has several, dealt to the tasks that compare them."""
+    """The texts of every band that has several, dealt to the tasks that compare them.
+    Fingerprints are joined last, once the files that found these bands can go."""
     banded = classes.select("class_id", F.posexplode(bands("fingerprint", least)).alias("number", "band"))
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
-    members = banded.join(shared, "band").join(classes, "class_id").withColumn("part", F.pmod(F.xxhash64("class_id"), "parts").cast("int"))
+    members = stored(banded.join(shared, "band")).join(classes, "class_id").withColumn("part", F.pmod(F.xxhash64("class_id"), "parts").cast("int"))
     tasks = 8 * int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
         "class_id", "fingerprint", "number", "band", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
@@ -175,8 +176,8 @@ def near_counts(prints: DataFrame, least: float = 0.8) -> DataFrame:
         own, counts = np.unique(np.concatenate([left, right]), return_counts=True)
         return pa.table({"fingerprint": rows["fingerprint"].take(pa.array(own)), "near": pa.array(counts, pa.int64())})
 
-    found = _band_members(stored(_classes(prints)), least).groupBy("task", "low", "high").applyInArrow(run, "fingerprint string, near long")
-    return found.groupBy("fingerprint").agg(F.sum("near").alias("near"))
+    found = _band_members(stored(_classes(prints)), least).groupBy("task", "low", "high").applyInArrow(run, "fingerprint binary, near long")
+    return stored(found.groupBy("fingerprint").agg(F.sum("near").alias("near")))
 
 
 def near_documents(docs: DataFrame, least: float = 0.8) -> DataFrame:
