@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chatlens.functions.time import instant
 from chatlens.operators.activity import comments_once, with_channel
+from chatlens.operators.communities import communities
 from chatlens.session import run_dir, shared_dir, written
 
 
@@ -267,7 +268,7 @@ def chatter_communities(comments: DataFrame, videos: DataFrame) -> DataFrame:
     shared = c.groupBy(F.col("user_id").alias("a"), F.concat(F.lit("vod:"), F.col("content_id")).alias("b")).agg(
         F.count("*").alias("w")
     )
-    labels = label_propagation(mentions.unionByName(shared))
+    labels = communities(mentions.unionByName(shared))
     people = labels.where(~F.col("node").startswith("vod:"))
     sizes = people.groupBy("label").agg(F.count("*").alias("size"))
     return people.join(sizes, "label").select(F.col("node").alias("user_id"), F.col("label").alias("community"), "size")
