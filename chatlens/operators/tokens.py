@@ -10,6 +10,7 @@ from chatlens.functions.text import tokens_sql
 from chatlens.functions.time import instant
 from chatlens.operators.activity import comments_once, token_rows, with_channel, with_compound
 from chatlens.operators.sessions import gap_sessions
+from chatlens.session import written
 
 
 def known_words(words: DataFrame) -> DataFrame:
@@ -46,13 +47,12 @@ def token_valence_estimate(comments: DataFrame, words: DataFrame, min_comments:
 def heavy_hitter_tokens(comments: DataFrame, support: float = 0.00075) -> DataFrame:
     """Tokens whose share of all token occurrences exceeds ``support``.
 
-    Counts are combined map-side, so each task ships at most one row per distinct token
-    it saw; the total is a single number computed first by a scalar aggregate.
+    The comments are read once: the counts per token are written as a table, and both the total
+    and the result come from there.
     """
     c = comments_once(comments, "body").where(F.col("body").isNotNull())
-    tokens = token_rows(c)
-    total = tokens.agg(F.count("*")).first()[0]
-    counts = tokens.groupBy("token").agg(F.count("*").alias("occurrences"))
+    counts = written(token_rows(c).groupBy("token").agg(F.count("*").alias("occurrences")), "token_counts")
+    total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") > F.lit(float(total) * support)).select("token", "occurrences")
 
 
