@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.textarrays import byte_values, range_hashes, text_chunks
+from chatlens.llm.textarrays import byte_values, text_chunks, word_hashes
 
 BLOCK_BYTES = 12 << 20
 LETTER, NUMBER, SPACE, OTHER = range(4)
@@ -129,7 +129,7 @@ class _Block:
     def add(self, keys: pa.Array, data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary, values: np.ndarray) -> None:
         starts = word_starts(data, offsets, vocabulary)
         ends = np.append(starts[1:], len(data))
-        found, first, number = np.unique(range_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
+        found, first, number = np.unique(word_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
         text = data.tobytes()
         self.keys.append(keys)
         self.counts.append(np.diff(np.searchsorted(starts, offsets)))

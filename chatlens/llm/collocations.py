@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.bpe import picked
 from chatlens.llm.stored import stored
-from chatlens.llm.textarrays import BASE, byte_values, mixed, range_hashes, text_chunks, word_bounds
+from chatlens.llm.textarrays import BASE, byte_values, mixed, text_chunks, word_bounds, word_hashes
 
 LONGEST = 4
 #: How often a phrase must occur.
@@ -63,7 +63,7 @@ class _Shard:
         starts, ends, firsts = word_bounds(data, offsets, (9, 32, *PIECE_ENDS))
         if not len(starts):
             return
-        hashes, first, number = np.unique(range_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
+        hashes, first, number = np.unique(word_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
         ended = np.zeros(256, dtype=np.int64)
         ended[list(PIECE_ENDS)] = 1
         piece = np.cumsum(ended[data])[starts]
@@ -219,8 +219,8 @@ class _Opened:
         self.data = _unpacked(row["words"], np.uint8)
         values, letters = byte_values(), np.frombuffer(self.lang.encode(), np.uint8)
         # Words of different languages get different hashes.
-        own = range_hashes(letters, np.array([0]), np.array([len(letters)]), values)
-        hashes = range_hashes(self.data, np.append(0, self.ends[:-1]), self.ends, values)
+        own = word_hashes(letters, np.array([0]), np.array([len(letters)]), values)
+        hashes = word_hashes(self.data, np.append(0, self.ends[:-1]), self.ends, values)
         self.hashes = np.append(np.uint64(0), mixed(hashes + own * BASE))
 
     def keys(self, phrases: np.ndarray) -> np.ndarray:

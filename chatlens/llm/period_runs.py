@@ -31,7 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from chatlens.llm.textarrays import byte_values, mixed, range_hashes, text_chunks, word_bounds
+from chatlens.llm.textarrays import byte_values, mixed, text_chunks, word_bounds, word_hashes
 
 #: Periods and words that a run has at least.
 REPEATS, LEAST = 4, 6
@@ -188,7 +188,7 @@ def period_runs(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, end, data, offsets in text_chunks(batch, "text"):
                 starts, ends, firsts = word_bounds(data, offsets)
-                names = np.unique(range_hashes(data, starts, ends, values), return_inverse=True)[1]
+                names = np.unique(word_hashes(data, starts, ends, values), return_inverse=True)[1]
                 # One number of its own behind each text keeps runs inside it.
                 rows = np.arange(end - first)
                 apart = np.insert(names, firsts[1:], len(names) + rows)

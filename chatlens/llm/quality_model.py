@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.llm.labelled import bounded_sample, held_out
-from chatlens.llm.textarrays import byte_values, mixed, range_hashes, shingle_hashes, text_chunks, word_bounds
+from chatlens.llm.textarrays import byte_values, mixed, shingle_hashes, text_chunks, word_bounds, word_hashes
 
 BITS = 18
 
@@ -52,7 +52,7 @@ def indicators(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     top = np.uint64(64 - BITS)
     for _, _, data, offsets in text_chunks(batch, "text"):
         starts, ends, firsts = word_bounds(data, offsets)
-        words = range_hashes(data, starts, ends, values)
+        words = word_hashes(data, starts, ends, values)
         same = np.zeros(len(words), dtype=np.uint64)
         same[1:] = words[1:] == words[:-1]
         sizes = np.minimum(np.log2(np.maximum(ends - starts, 1)), 6).astype(np.uint64)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.bpe import picked
 from chatlens.llm.stored import new_folder
-from chatlens.llm.textarrays import byte_values, range_hashes, text_chunks, word_bounds
+from chatlens.llm.textarrays import byte_values, text_chunks, word_bounds, word_hashes
 
 END = 2
 #: Uncompressed bytes of a row group and of a page, and the rows that a page holds at most.
@@ -100,7 +100,7 @@ class _Words:
         # Special tokens count in their own case only.
         low = text.lower()
         values = self.exact if any(token in low for token in self.special) else self.folded
-        hashes, first, number = np.unique(range_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
+        hashes, first, number = np.unique(word_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
             self._forget()
         fresh = np.append(self.hashes, np.uint64(0))[np.searchsorted(self.hashes, hashes)] != hashes
