@@ -32,10 +32,8 @@ def report_versions(comments: DataFrame, arrivals: DataFrame, videos: DataFrame,
     )
     scored = sentiment.score(first, "message", M.COMMENT_KEY, words, carry=["arrived"])
     due = videos.select(F.col("id").alias("vod_id"), (F.unix_micros(instant(F.col("created_at"))) + hours * 3_600_000_000).alias("due"))
-    # Like the comments of a list of VODs: a busy VOD is dealt to many tasks.
-    share = F.pmod(F.hash("user_id", "created_at"), F.lit(M.SHARES))
-    due = due.groupBy("vod_id").agg(F.min("due").alias("due")).withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(M.SHARES - 1))))
-    timed = scored.withColumn("_share", share).join(due, ["vod_id", "_share"])
+    # One row for each VOD: Spark may send this table to every machine by way of the driver.
+    timed = scored.join(due.groupBy("vod_id").agg(F.min("due").alias("due")), "vod_id")
     early = F.col("arrived") <= F.col("due")
     counts = [F.count(F.when(early, 1)).alias("messages_before"), F.count("*").alias("messages_after")]
     means = [
