@@ -17,3 +17,21 @@ def test_lists_of_vods_keep_one_row_for_each(spark, sf001):
     words = sentiment.word_table(t.lexicon, t.modifiers)
     versions = corrections.report_versions(t.chat_comments, t.comment_arrivals, t.videos, words)
     assert "Generate explode(" not in plan(versions).rsplit("min(due", 1)[0]
+
+
+def test_comments_of_a_list_of_vods(spark, sf001):
+    comments = Tables(spark, sf001).chat_comments
+    some = comments.selectExpr("content_id as vod_id").distinct().orderBy("vod_id").limit(3)
+    found = messages.comments_of(comments, some)
+    assert "Generate" not in plan(found).split("Relation")[0] and found.columns == comments.columns
+    wanted = {r.vod_id for r in some.collect()}
+    assert found.count() == comments.where(comments.content_id.isin(*wanted)).count() > 0
+
+
+def test_pairs_of_a_chatter_in_many_channels_are_made_one_by_one(spark):
+    names = [f"c{k:03}" for k in range(60)]
+    videos = spark.createDataFrame([(f"v{c}", c) for c in names], "id string, user_id string")
+    rows = [dict(_id=f"{c}{u}", content_id=f"v{c}", commenter=dict(_id=str(u))) for c in names for u in range(5)]
+    found = graph.audience_overlap(spark.createDataFrame(rows, schemas.COMMENT), videos)
+    assert sorted((r.streamer_a, r.streamer_b, r.shared) for r in found.collect()) == [(a, b, 5) for a, b in combinations(names, 2)]
+    assert "flatten(" not in plan(found)
