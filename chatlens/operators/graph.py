@@ -34,20 +34,10 @@ def audience_overlap(comments: DataFrame, videos: DataFrame, min_shared: int = 5
     sizes = aud.groupBy("streamer_id").agg(F.count("*").alias("audience"))
     sets = aud.groupBy("user_id").agg(F.array_sort(F.collect_list("streamer_id")).alias("chans"))
     weighted = sets.where(F.size("chans") >= 2).groupBy("chans").agg(F.count("*").alias("w"))
-    pairs = weighted.select(
-        "w",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    "chans",
-                    lambda a, i: F.transform(F.slice("chans", i + 2, F.size("chans")), lambda b: F.struct(a.alias("a"), b.alias("b"))),
-                )
-            )
-        ).alias("p"),
-    )
-    shared = pairs.groupBy(F.col("p.a").alias("streamer_a"), F.col("p.b").alias("streamer_b")).agg(
-        F.sum("w").alias("shared")
-    )
+    # Pairs are made one by one: an array of all pairs of a long set would not fit in memory.
+    firsts = weighted.select("w", "chans", F.posexplode("chans").alias("at", "streamer_a"))
+    pairs = firsts.select("w", "streamer_a", F.explode(F.slice("chans", F.col("at") + 2, F.size("chans"))).alias("streamer_b"))
+    shared = pairs.groupBy("streamer_a", "streamer_b").agg(F.sum("w").alias("shared"))
     shared = shared.where(F.col("shared") >= min_shared)
     sa = sizes.select(F.col("streamer_id").alias("streamer_a"), F.col("audience").alias("audience_a"))
     sb = sizes.select(F.col("streamer_id").alias("streamer_b"), F.col("audience").alias("audience_b"))
