@@ -35,3 +35,10 @@ def test_pairs_of_a_chatter_in_many_channels_are_made_one_by_one(spark):
     found = graph.audience_overlap(spark.createDataFrame(rows, schemas.COMMENT), videos)
     assert sorted((r.streamer_a, r.streamer_b, r.shared) for r in found.collect()) == [(a, b, 5) for a, b in combinations(names, 2)]
     assert "flatten(" not in plan(found)
+
+
+def test_channels_of_one_audience_are_one_component(spark):
+    videos = spark.createDataFrame([(f"v{k}", f"c{k}") for k in range(9)], "id string, user_id string")
+    rows = [dict(_id=f"{k}-{u}", content_id=f"v{k}", commenter=dict(_id=str(u))) for k in range(9) for u in range(5 if k < 8 else 4)]
+    found = graph.audience_components(spark.createDataFrame(rows, schemas.COMMENT), videos).collect()
+    assert {r.streamer_id: (r.component, r.size) for r in found} == {**{f"c{k}": ("c0", 8) for k in range(8)}, "c8": ("c8", 1)}
