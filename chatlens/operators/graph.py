@@ -223,10 +223,11 @@ def label_propagation(edges: DataFrame) -> DataFrame:
     labels = both.select(F.col("a").alias("node")).distinct().select("node", F.col("node").alias("label"))
     turn = 0
     while True:
-        votes = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node"), "label").agg(
+        # Merge joins, or every round would send all labels to the driver.
+        votes = both.join(labels.withColumnRenamed("node", "b").hint("merge"), "b").groupBy(F.col("a").alias("node"), "label").agg(
             F.sum("w").alias("score")
         )
-        wishes = votes.join(labels.withColumnRenamed("label", "own"), "node").groupBy("node", "own").agg(
+        wishes = votes.join(labels.withColumnRenamed("label", "own").hint("merge"), "node").groupBy("node", "own").agg(
             F.max_by("label", F.struct("score", F.col("label") == F.col("own"))).alias("any"),
             F.min_by("label", F.struct((-F.col("score")).alias("s"), F.col("label").alias("l"))).alias("best"),
         )

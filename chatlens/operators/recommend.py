@@ -24,7 +24,7 @@ def recommend_vods(replies: DataFrame, n: int = 10) -> DataFrame:
     known = spark.read.parquet(f"{folder}/known")
     ties = r.where("to_user_id <> user_id").groupBy(F.col("user_id").alias("a"), F.col("to_user_id").alias("b")).agg(F.count("*").alias("w"))
     circles = label_propagation(ties).select(F.col("node").alias("user_id"), F.col("label").alias("circle"))
-    member = known.join(circles, "user_id", "left").withColumn("circle", F.coalesce("circle", "user_id"))
+    member = known.join(circles.hint("merge"), "user_id", "left").withColumn("circle", F.coalesce("circle", "user_id"))
 
     talk = member.groupBy("circle", "vod_id").agg(F.count("*").alias("chatters"), F.sum("n").alias("replies"))
     order = [F.col("chatters").desc(), F.col("replies").desc(), F.col("vod_id")]
@@ -35,8 +35,8 @@ def recommend_vods(replies: DataFrame, n: int = 10) -> DataFrame:
     far = everyone.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
     seen = people.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("places").cast("int"))))
-    of_circle = seen.join(near, ["circle", "place"]).select("user_id", "vod_id", (1 + F.col("chatters") + F.col("replies") / (1 + F.col("replies"))).alias("score"))
+    of_circle = seen.join(near.hint("merge"), ["circle", "place"]).select("user_id", "vod_id", (1 + F.col("chatters") + F.col("replies") / (1 + F.col("replies"))).alias("score"))
     of_all = seen.join(far, "place").select("user_id", "vod_id", (1 / (1.0 + F.col("place"))).alias("score"))
-    offers = of_circle.unionByName(of_all).join(known, ["user_id", "vod_id"], "left_anti").groupBy("user_id", "vod_id").agg(F.max("score").alias("score"))
+    offers = of_circle.unionByName(of_all).join(known.hint("merge"), ["user_id", "vod_id"], "left_anti").groupBy("user_id", "vod_id").agg(F.max("score").alias("score"))
     best = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "vod_id")
     return offers.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("user_id", "rank", "vod_id", "score")
