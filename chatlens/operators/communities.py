@@ -28,11 +28,12 @@ def _settled(links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     best, highest, since, turn = labels, float("-inf"), 0, 0
     while since < PATIENCE:
         sizes = labels.groupBy("label").agg(F.sum("weight").alias("size"))
-        near = links.join(labels.select(F.col("node").alias("b"), "label"), "b").select(F.col("a").alias("node"), "label", "w")
+        # Merge joins, or every round would send all labels to the driver.
+        near = links.join(labels.select(F.col("node").alias("b"), "label").hint("merge"), "b").select(F.col("a").alias("node"), "label", "w")
         own = labels.select("node", "label", F.lit(0.0).alias("w"))
-        votes = near.unionByName(own).groupBy("node", "label").agg(F.sum("w").alias("inside")).join(sizes, "label")
+        votes = near.unionByName(own).groupBy("node", "label").agg(F.sum("w").alias("inside")).join(sizes.hint("merge"), "label")
         stays = F.col("label") == F.col("own")
-        votes = votes.join(labels.withColumnRenamed("label", "own"), "node").withColumn(
+        votes = votes.join(labels.withColumnRenamed("label", "own").hint("merge"), "node").withColumn(
             "gain", F.col("inside") - F.col("weight") * (F.col("size") - F.when(stays, F.col("weight")).otherwise(0.0)) / total
         )
         wishes = written(votes.groupBy("node", "weight", "own").agg(
@@ -65,12 +66,12 @@ def communities(edges: DataFrame) -> DataFrame:
     while number > 1:
         found = written(_settled(links, nodes, total), "communities")
         label = found.select(F.col("node").alias("label"), F.col("label").alias("joined"))
-        names = written(names.join(label, "label").select("node", F.col("joined").alias("label")), "communities")
+        names = written(names.join(label.hint("merge"), "label").select("node", F.col("joined").alias("label")), "communities")
         nodes = written(found.groupBy(F.col("label").alias("node")).agg(F.sum("weight").alias("weight")), "communities")
         before, number = number, nodes.count()
         if number == before:
             break
         for side in ("a", "b"):
-            links = links.join(label.withColumnRenamed("label", side), side).drop(side).withColumnRenamed("joined", side)
+            links = links.join(label.withColumnRenamed("label", side).hint("merge"), side).drop(side).withColumnRenamed("joined", side)
         links = written(links.where("a <> b").groupBy("a", "b").agg(F.sum("w").alias("w")), "communities")
     return names
