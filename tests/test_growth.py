@@ -42,3 +42,9 @@ def test_channels_of_one_audience_are_one_component(spark):
     rows = [dict(_id=f"{k}-{u}", content_id=f"v{k}", commenter=dict(_id=str(u))) for k in range(9) for u in range(5 if k < 8 else 4)]
     found = graph.audience_components(spark.createDataFrame(rows, schemas.COMMENT), videos).collect()
     assert {r.streamer_id: (r.component, r.size) for r in found} == {**{f"c{k}": ("c0", 8) for k in range(8)}, "c8": ("c8", 1)}
+
+
+def test_segments_score_comments_once(spark, sf001):
+    t = Tables(spark, sf001)
+    found = learn.chatter_segments(t.chat_comments, sentiment.word_table(t.lexicon, t.modifiers))
+    assert "commenter" not in plan(found)
