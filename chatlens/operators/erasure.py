@@ -35,10 +35,11 @@ def blanked(text: Column, gone: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(PIECES), 0), piece), "")
 
 
-def with_gone(rows: DataFrame, key: str, texts: Column, logins: DataFrame) -> DataFrame:
+def with_gone(rows: DataFrame, key: str, texts: Column, logins: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """``rows`` (unique in ``key``) with ``_gone``: the erased logins that the array ``texts``
-    mentions, null where there are none. Only mentions are shuffled by login."""
-    named = rows.select(key, F.explode(F.array_distinct(F.flatten(F.transform(texts, mentions)))).alias("login"))
+    mentions, null where there are none. Only mentions are shuffled by login. They are read from
+    ``source``, which has all of ``rows`` and may be cheaper to read again."""
+    named = (rows if source is None else source).select(key, F.explode(F.array_distinct(F.flatten(F.transform(texts, mentions)))).alias("login"))
     found = named.join(logins, "login", "left_semi").groupBy(key).agg(F.collect_set("login").alias("_gone"))
     return rows.join(found, key, "left")
 
@@ -51,13 +52,13 @@ def erase_comments(comments: DataFrame, requests: DataFrame) -> DataFrame:
     """Comments, repeated ids once, without those of the chatters in ``requests`` and with
     their logins blanked in bodies and fragments."""
     logins = logins_of(comments, requests)
-    once = comments.dropDuplicates(["_id"])
-    by_id = once.where("commenter._id is not null").withColumn("_user", F.col("commenter._id"))
-    by_id = by_id.join(requests.select(F.col("user_id").alias("_user")), "_user", "left_anti")
-    by_name = once.where("commenter._id is null").withColumn("_user", F.lower("commenter.name"))
-    by_name = by_name.join(logins.select(F.col("login").alias("_user")), "_user", "left_anti")
+    # Whole comments are shuffled once, by id; what decides about them is found on narrow rows.
+    who = comments.select("_id", F.col("commenter._id").alias("_user"), F.lower("commenter.name").alias("_login"))
+    by_id = who.join(requests.select(F.col("user_id").alias("_user")), "_user", "left_semi").select("_id")
+    by_name = who.where("_user is null").join(logins.select(F.col("login").alias("_login")), "_login", "left_semi").select("_id")
+    once = comments.dropDuplicates(["_id"]).join(by_id.unionByName(by_name), "_id", "left_anti")
     parts = F.coalesce(F.col("message.fragments.text"), F.array().cast("array<string>"))
-    kept = with_gone(by_id.unionByName(by_name), "_id", _filled(F.array("message.body"), parts), logins)
+    kept = with_gone(once, "_id", _filled(F.array("message.body"), parts), logins, comments)
     gone = F.col("_gone")
     clean = F.col("message").withField("body", blanked(F.col("message.body"), gone)).withField(
         "fragments", F.transform("message.fragments", lambda f: f.withField("text", blanked(f["text"], gone)))

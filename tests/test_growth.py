@@ -48,3 +48,15 @@ def test_segments_score_comments_once(spark, sf001):
     t = Tables(spark, sf001)
     found = learn.chatter_segments(t.chat_comments, sentiment.word_table(t.lexicon, t.modifiers))
     assert "commenter" not in plan(found)
+
+
+def test_erasure_shuffles_whole_comments_once(spark):
+    comments = spark.createDataFrame([dict(_id="a", commenter=dict(_id="1", name="ann"))], schemas.COMMENT)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = erasure.erase_comments(comments, spark.createDataFrame([("7",)], "user_id string"))
+        steps = found._jdf.queryExecution().executedPlan().toString().split("Scan", 1)[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert steps.count("Exchange ") == 1
