@@ -10,8 +10,8 @@ channels, not by how much anyone chats.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from chatlens.functions.time import instant
 from chatlens.operators.activity import comments_once, with_channel
 from chatlens.operators.communities import communities
-from chatlens.session import run_dir, shared_dir, written
+from chatlens.session import run_dir, written
 
 
 def channel_audiences(comments: DataFrame, videos: DataFrame) -> DataFrame:
@@ -138,61 +138,62 @@ def channel_moves(comments: DataFrame, videos: DataFrame, partitions: int | None
     return moves.groupBy("src", "dst").agg(F.count("*").cast("double").alias("weight"))
 
 
+#: Earlier rounds that each round of :func:`pagerank` combines.
+MEMORY = 8
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Random-surfer rank ``node, rank`` over weighted ``edges (src, dst, weight)``:
     r(v) = (1-d)/n + d * (sum_u r(u) w(u,v) / W(u) + D/n), D the rank of nodes without
-    out-edges. Iterated to a fixed point. Each round runs one job that yields both the
-    change and the next round's dangling rank; rounds are cached and the lineage is cut
-    with a checkpoint every ten rounds."""
+    out-edges. Iterated until a round changes no rank by ``tol``.
+
+    Rounds start from the mix of the last few rounds whose changes cancel best (Anderson
+    acceleration), which takes far fewer rounds than starting from the last one. Only sums over
+    all nodes leave the tables. Each round is written as a table: Spark then knows that ranks are
+    small and need not shuffle the edges."""
     spark = nodes.sparkSession
-    shared_dir(spark)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank double")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_W"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("p")).checkpoint()
-    flags = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(True).alias("_has_out")), "node", "left").select(
-        "node", F.col("_has_out").isNull().alias("_dangling")
-    ).checkpoint()
-    ranks = flags.select("node", "_dangling", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = ranks.where("_dangling").agg(F.sum("rank")).first()[0] or 0.0
-    cached = []
-    for i in count():
-        # One pass over the ranks: each node's own row plus its contributions along its
-        # out-edges, summed per receiving node (the ranks are read once per round).
-        spread = ranks.join(norm.withColumnRenamed("src", "node"), "node", "left")
-        rows = spread.select(
-            F.explode(
-                F.array(
-                    F.struct(F.col("node").alias("node"), F.col("_dangling").alias("_dangling"),
-                             F.col("rank").alias("_old"), F.lit(0.0).alias("_in")),
-                    F.struct(F.col("dst").alias("node"), F.lit(None).cast("boolean").alias("_dangling"),
-                             F.lit(None).cast("double").alias("_old"), (F.col("p") * F.col("rank")).alias("_in")),
-                )
-            ).alias("r")
-        ).select("r.*").where(F.col("node").isNotNull())
-        summed = rows.groupBy("node").agg(
-            F.max("_dangling").alias("_dangling"), F.max("_old").alias("_old"), F.sum("_in").alias("_in")
-        ).where(F.col("_old").isNotNull())
-        new = summed.select(
-            "node",
-            "_dangling",
-            "_old",
-            ((1 - damping) / n + damping * (F.col("_in") + dangling / n)).alias("rank"),
-        )
-        new = (new.checkpoint() if i % 10 == 9 else new.cache())
-        cached.append(new)
-        delta, dangling = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("_old"))), F.sum(F.when(F.col("_dangling"), F.col("rank")))
+    norm = written(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_W")).alias("p")), "moves")
+    ends = norm.select(F.col("src").alias("node")).distinct().withColumn("_out", F.lit(True))
+    start = nodes.where("node is not null").join(ends, "node", "left").select("node", F.col("_out").isNull().alias("_dangling"))
+    # ``x`` is where a round starts; ``past`` holds the results and changes of the last rounds.
+    past = F.array().cast("array<struct<g:double,f:double>>")
+    state = written(start.select("*", F.lit(1.0 / n).alias("x"), past.alias("past")), "ranks")
+    dangling, k = state.where("_dangling").agg(F.sum("x")).first()[0] or 0.0, 0
+    while True:
+        sent = norm.join(state.select(F.col("node").alias("src"), "x"), "src")
+        came = sent.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
+        g = (1 - damping) / n + damping * (F.coalesce("_in", F.lit(0.0)) + dangling / n)
+        now = state.join(came, "node", "left").withColumn("g", g)
+        last = F.array(F.struct("g", (F.col("g") - F.col("x")).alias("f")))
+        state = written(now.select("node", "_dangling", F.slice(F.concat(last, "past"), 1, MEMORY).alias("past")), "ranks")
+        k = min(k + 1, MEMORY)
+        results, changes = ([F.col("past")[i][name] for i in range(k)] for name in "gf")
+        change, *sums = state.agg(
+            F.max(F.abs(changes[0])), *(F.sum(F.when(F.col("_dangling"), r)) for r in results),
+            *(F.sum(changes[i] * changes[j]) for i in range(k) for j in range(i + 1)),
         ).first()
-        dangling = dangling or 0.0
-        ranks = new.drop("_old")
-        if delta is None or delta < tol:
-            break
-    result = ranks.select("node", "rank").checkpoint()
-    for df in cached:
-        df.unpersist()
-    return result
+        if change is None or change < tol:
+            return state.select("node", results[0].alias("rank"))
+        shares = _cancelling(sums[k:], k).tolist()
+        dangling = sum(share * (d or 0.0) for share, d in zip(shares, sums))
+        state = state.withColumn("x", sum(share * r for share, r in zip(shares, results)))
+
+
+def _cancelling(products: list[float], k: int) -> np.ndarray:
+    """Shares, 1 in all, with which ``k`` changes add up to the smallest one. ``products`` are their
+    inner products, the lower triangle by rows."""
+    gram = np.zeros((k, k))
+    gram[np.tril_indices(k)] = products
+    gram += np.tril(gram, -1).T
+    size = np.sqrt(np.diag(gram))
+    size[size == 0] = 1.0
+    # Scaled to like lengths, or the large early changes would drown the late ones.
+    found = np.linalg.lstsq(gram / np.outer(size, size) + 1e-14 * np.eye(k), 1 / size, rcond=None)[0] / size
+    return found / found.sum()
 
 
 def channel_rank(comments: DataFrame, videos: DataFrame) -> DataFrame:

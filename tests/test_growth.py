@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from chatlens import schemas
+from chatlens import schemas, session
 from chatlens.operators import erasure, graph, learn, messages, sentiment
 from chatlens.plans import corrections
 from chatlens.sources.tables import Tables
@@ -60,3 +60,17 @@ def test_erasure_shuffles_whole_comments_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert steps.count("Exchange ") == 1
+
+
+def test_rank_takes_few_rounds(spark, monkeypatch):
+    # Channel 0 has no way out; all others lead there. The last rank alone needs over 100 rounds here.
+    nodes = spark.createDataFrame([(str(k),) for k in range(20)], "node string")
+    edges = spark.createDataFrame([(str(k), "0", 1.0 * k) for k in range(1, 20)], "src string, dst string, weight double")
+    rounds = []
+    monkeypatch.setattr(graph, "written", lambda frame, name: rounds.append(name) or session.written(frame, name))
+    found = {r.node: r["rank"] for r in graph.pagerank(nodes, edges).collect()}
+    # r0 = a + 19 * 0.85 * r, r = a, a = 0.15 / 20 + 0.85 * r0 / 20
+    rest = 1 / (20 + 19 * 0.85)
+    assert abs(found.pop("0") - (1 - 19 * rest)) < 1e-11 and len(found) == 19
+    assert all(abs(rank - rest) < 1e-11 for rank in found.values())
+    assert rounds.count("ranks") < 12
