@@ -74,3 +74,9 @@ def test_rank_takes_few_rounds(spark, monkeypatch):
     assert abs(found.pop("0") - (1 - 19 * rest)) < 1e-11 and len(found) == 19
     assert all(abs(rank - rest) < 1e-11 for rank in found.values())
     assert rounds.count("ranks") < 12
+
+
+def test_plans_hold_no_vectors_of_tokens(spark, sf001):
+    found = learn.token_embeddings(Tables(spark, sf001).chat_comments)
+    assert "LocalRelation" not in plan(found)
+    assert "rightHint=(strategy=merge)" in plan(found)
