@@ -1,18 +1,17 @@
 """Channel graphs from shared chatters and chatter moves: overlap, components, rank.
 
-Pair counting never expands a chatter's channel pairs one chatter at a time: chatters
-are first grouped by their exact set of channels, and pairs are expanded once per
-distinct set with the set's chatter count as weight. The work therefore grows with the
-number of distinct channel sets, and the per-set expansion is bounded by the number of
-channels, not by how much anyone chats.
+Pair counting makes no row for a chatter's pair of channels, since there are far more of those
+than comments. Channels lie in blocks; for every two blocks one task counts the chatters that
+their channels share in a table of fixed size. Only pairs that share enough leave the task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +20,11 @@ from chatlens.operators.activity import comments_once, with_channel
 from chatlens.operators.communities import communities
 from chatlens.session import run_dir, written
 
+#: Channels in one block, about, and the fewest blocks.
+WIDTH, BLOCKS = 2000, 12
+#: A chatter with more pairs of channels than this in two blocks is counted alone.
+MANY = 256
+
 
 def channel_audiences(comments: DataFrame, videos: DataFrame) -> DataFrame:
     """Distinct ``streamer_id, user_id`` pairs of known VODs."""
@@ -28,23 +32,79 @@ def channel_audiences(comments: DataFrame, videos: DataFrame) -> DataFrame:
     return with_channel(c.distinct(), videos).select("streamer_id", "user_id").distinct()
 
 
-def audience_overlap(comments: DataFrame, videos: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Channel pairs ``a < b`` sharing at least ``min_shared`` chatters, with Jaccard."""
-    aud = channel_audiences(comments, videos)
-    sizes = aud.groupBy("streamer_id").agg(F.count("*").alias("audience"))
-    sets = aud.groupBy("user_id").agg(F.array_sort(F.collect_list("streamer_id")).alias("chans"))
-    weighted = sets.where(F.size("chans") >= 2).groupBy("chans").agg(F.count("*").alias("w"))
-    # Pairs are made one by one: an array of all pairs of a long set would not fit in memory.
-    firsts = weighted.select("w", "chans", F.posexplode("chans").alias("at", "streamer_a"))
-    pairs = firsts.select("w", "streamer_a", F.explode(F.slice("chans", F.col("at") + 2, F.size("chans"))).alias("streamer_b"))
-    shared = pairs.groupBy("streamer_a", "streamer_b").agg(F.sum("w").alias("shared"))
-    shared = shared.where(F.col("shared") >= min_shared)
-    sa = sizes.select(F.col("streamer_id").alias("streamer_a"), F.col("audience").alias("audience_a"))
-    sb = sizes.select(F.col("streamer_id").alias("streamer_b"), F.col("audience").alias("audience_b"))
-    out = shared.join(sa, "streamer_a").join(sb, "streamer_b")
-    return out.select(
-        "streamer_a", "streamer_b", "shared", "audience_a", "audience_b",
-        (F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))).alias("jaccard"),
+def _shared_chatters(width: int, min_shared: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Count the chatters that channels share, for rows ``low, high, left, right`` sorted by the two
+    blocks: each row holds one chatter's channels in both. A pair of blocks needs one table of
+    ``width`` times ``width`` counts, however many chatters it has."""
+
+    def found(blocks: tuple[int, int], counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for row in range(0, width, 256):
+            a, b = np.nonzero(counts[row : row + 256] >= min_shared)
+            a += row
+            if blocks[0] == blocks[1]:
+                a, b = a[a < b], b[a < b]
+            shared = counts[a, b].astype(np.int64)
+            a, b = (side + np.int64(block) * width for side, block in zip((a, b), blocks))
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(shared)], names=["a", "b", "shared"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks, counts = None, np.zeros((width, width), np.uint32)
+        for batch in batches:
+            low, high = (batch.column(k).to_numpy() for k in (0, 1))
+            (left, begin), (right, start) = ((c.flatten().to_numpy(), c.offsets.to_numpy() - c.offsets[0].as_py()) for c in batch.columns[2:])
+            cuts = np.flatnonzero((low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+            for first, end in zip([0, *cuts], [*cuts, len(low)]):
+                if end == first:
+                    continue
+                if blocks != (own := (int(low[first]), int(high[first]))):
+                    if blocks:
+                        yield from found(blocks, counts)
+                        counts[:] = 0
+                    blocks = own
+                n, m = np.diff(begin[first : end + 1]), np.diff(start[first : end + 1])
+                many = n * m > MANY
+                for k in np.flatnonzero(many) + first:
+                    counts[np.ix_(left[begin[k] : begin[k + 1]], right[start[k] : start[k + 1]])] += 1
+                # Chatters of few channels are counted together: every left one with every right one.
+                n, m, begins, starts = (x[~many] for x in (n, m, begin[first:end], start[first:end]))
+                size = n * m
+                at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+                m = np.repeat(m, size)
+                np.add.at(counts.reshape(-1), left[np.repeat(begins, size) + at // m].astype(np.int64) * width + right[np.repeat(starts, size) + at % m], 1)
+        if blocks:
+            yield from found(blocks, counts)
+
+    return run
+
+
+def audience_overlap(comments: DataFrame, videos: DataFrame, min_shared: int = 5, width: int = WIDTH) -> DataFrame:
+    """Channel pairs ``a < b`` sharing at least ``min_shared`` chatters, with Jaccard. Channels lie
+    in blocks of about ``width`` at most."""
+    least = max(min_shared, 1)
+    aud = written(channel_audiences(comments, videos).where("streamer_id is not null"), "audiences")
+    sizes = aud.groupBy("streamer_id").agg(F.count("*").alias("audience")).where(F.col("audience") >= least)
+    blocks = max(BLOCKS, sizes.count() // width + 1)
+    block = F.pmod(F.xxhash64("streamer_id"), F.lit(blocks)).cast("int")
+    place = F.row_number().over(Window.partitionBy("block").orderBy("streamer_id")) - 1
+    channels = written(sizes.withColumn("block", block).withColumn("place", place), "channels")
+    side = (channels.agg(F.max("place")).first()[0] or 0) + 1
+
+    lists = aud.join(channels, "streamer_id").groupBy("user_id", "block").agg(F.collect_list("place").alias("places"))
+    lists = written(lists, "lists")
+    left = lists.select("user_id", F.col("block").alias("low"), F.col("places").alias("left"))
+    right = lists.select("user_id", F.col("block").alias("high"), F.col("places").alias("right"))
+    both = left.join(right, "user_id").where("low < high or (low = high and size(left) > 1)").drop("user_id")
+    dealt = both.select("low", "high", "left", "right").repartition("low", "high").sortWithinPartitions("low", "high")
+    shared = dealt.mapInArrow(_shared_chatters(side, least), "a long, b long, shared long")
+
+    number = F.col("block") * F.lit(side).cast("long") + F.col("place")
+    named = lambda key: channels.select(number.alias(key), F.struct("streamer_id", "audience").alias(f"channel_{key}"))
+    pairs = shared.join(named("a"), "a").join(named("b"), "b")
+    pairs = pairs.select("shared", F.least("channel_a", "channel_b").alias("a"), F.greatest("channel_a", "channel_b").alias("b"))
+    return pairs.select(
+        F.col("a.streamer_id").alias("streamer_a"), F.col("b.streamer_id").alias("streamer_b"), "shared",
+        F.col("a.audience").alias("audience_a"), F.col("b.audience").alias("audience_b"),
+        (F.col("shared") / (F.col("a.audience") + F.col("b.audience") - F.col("shared"))).alias("jaccard"),
     )
 
 

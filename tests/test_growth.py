@@ -37,6 +37,17 @@ def test_pairs_of_a_chatter_in_many_channels_are_made_one_by_one(spark):
     assert "flatten(" not in plan(found)
 
 
+def test_shared_chatters_are_counted_without_a_row_for_each_pair(spark):
+    videos = spark.createDataFrame([(f"v{k}", f"c{k:02}") for k in range(40)], "id string, user_id string")
+    # Made-up chatters: number u talks in every channel whose number it does not divide.
+    talks = {f"c{k:02}": {u for u in range(2, 14) if k % u} for k in range(40)}
+    rows = [dict(_id=f"{k}-{u}", content_id=f"v{k}", commenter=dict(_id=str(u))) for k in range(40) for u in talks[f"c{k:02}"]]
+    found = graph.audience_overlap(spark.createDataFrame(rows, schemas.COMMENT), videos, width=3)
+    wanted = {(a, b): len(talks[a] & talks[b]) for a, b in combinations(sorted(talks), 2)}
+    assert {(r.streamer_a, r.streamer_b): r.shared for r in found.collect()} == {k: n for k, n in wanted.items() if n >= 5}
+    assert "Generate" not in plan(found)
+
+
 def test_channels_of_one_audience_are_one_component(spark):
     videos = spark.createDataFrame([(f"v{k}", f"c{k}") for k in range(9)], "id string, user_id string")
     rows = [dict(_id=f"{k}-{u}", content_id=f"v{k}", commenter=dict(_id=str(u))) for k in range(9) for u in range(5 if k < 8 else 4)]
