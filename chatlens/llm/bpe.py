@@ -21,6 +21,9 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,12 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.textarrays import byte_values, text_chunks, word_hashes
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 BLOCK_BYTES = 12 << 20
+#: Words that the tokenizer gets at once.
+ENCODED = 2000
 LETTER, NUMBER, SPACE, OTHER = range(4)
 #: The endings that the split pattern cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -192,25 +200,51 @@ def _blocks(docs: DataFrame, vocabulary: Vocabulary, shards: int, want_words: bo
     return docs.select("doc_id", "text").mapInArrow(run, kind)
 
 
+@lru_cache(maxsize=2)
+def loaded_tokenizer(source: str) -> Tokenizer:
+    """The tokenizer of a file's text, kept for later tasks of the same process. It starts no
+    threads: a task has one core, and every thread would keep memory of its own."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(source)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def word_encoder(source: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the joined ids of words and the bounds of each word's ids. It takes few
+    words at a time, since the tokenizer's own results are far larger than the ids."""
+    tokenizer = loaded_tokenizer(source)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        sizes, ids = np.zeros(len(words) + 1, np.int64), [np.zeros(0, np.int32)]
+        for k in range(0, len(words), ENCODED):
+            made = [own.ids for own in tokenizer.encode_batch_fast(words[k : k + ENCODED], add_special_tokens=False)]
+            sizes[k + 1 : k + 1 + len(made)] = [len(own) for own in made]
+            ids.append(np.fromiter(chain.from_iterable(made), np.int32))
+        return np.concatenate(ids), np.cumsum(sizes)
+
+    return encode
+
+
 def _encoded_words(words: DataFrame, source: str) -> DataFrame:
     """Ids of every word, in the order of its row; a word of many blocks is encoded once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(source)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        known: dict[bytes, np.ndarray] = {}
+        encode = word_encoder(source)
+        known: dict[bytes, bytes] = {}
         for batch in batches:
             for block, shard, sizes, text in zip(*(column.to_pylist() for column in batch.columns)):
                 ends, text = np.cumsum(unpacked(sizes, np.uint32)).tolist(), zstandard.decompress(text)
                 own = [text[a:b] for a, b in zip([0, *ends], ends)]
                 fresh = [word for word in own if word not in known]
-                for word, made in zip(fresh, tokenizer.encode_batch([w.decode("utf-8") for w in fresh], add_special_tokens=False)):
-                    known[word] = np.array(made.ids, dtype=np.uint32)
+                made, bounds = encode([word.decode("utf-8") for word in fresh])
+                flat = made.tobytes()
+                known |= {word: flat[4 * a : 4 * b] for word, a, b in zip(fresh, bounds.tolist(), bounds[1:].tolist())}
                 ids = [known[word] for word in own]
-                arrays = [[block], [shard], [packed(np.array([len(x) for x in ids], np.uint32))], [packed(np.concatenate(ids))]]
+                arrays = [[block], [shard], [packed(np.array([len(x) // 4 for x in ids], np.uint32))], [zstandard.compress(b"".join(ids), 3)]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(a, t) for a, t in zip(arrays, (pa.string(), pa.int32(), pa.binary(), pa.binary()))],
                     names=["block", "shard", "sizes", "ids"],
