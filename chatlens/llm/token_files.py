@@ -13,8 +13,9 @@ All ids in file order are one long stream. ``token_positions`` tells where in it
 starts, from the numbers alone; ``tokens_between`` cuts any part out of it.
 
 White space is dropped by the tokenizer, so texts are cut at it and each distinct word of a task
-is encoded once. If the tokenizer also parts words from the marks behind them, or ignores case,
-words that differ in these only are encoded once as well.
+is encoded once; later tasks of a process know the words of earlier ones. If the tokenizer also
+parts words from the marks behind them, or ignores case, words that differ in these only are encoded
+once as well.
 
 Defined results: a null or empty text is the end id alone; rows with the same doc_id follow each
 other, ordered by text; rows without a doc_id come first; other columns of the input are ignored.
@@ -25,7 +26,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
 from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -33,14 +34,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatlens.llm.bpe import picked
+from chatlens.llm.bpe import loaded_tokenizer, picked, word_encoder
 from chatlens.llm.stored import new_folder
 from chatlens.llm.textarrays import byte_values, text_chunks, word_bounds, word_hashes
 
 END = 2
 #: Uncompressed bytes of a row group and of a page, and the rows that a page holds at most.
 GROUP_BYTES, PAGE_BYTES, PAGE_ROWS = 64 << 20, 256 << 10, 2000
-#: Distinct words that a task remembers before it starts anew.
+#: Bytes of text encoded at once.
+TEXT_BYTES = 2 << 20
+#: Distinct words that a process remembers before it starts anew.
 REMEMBERED = 1_500_000
 #: Marks that a word is cut at where they follow a letter, if the tokenizer does so as well.
 MARKS = ".,;:!?"
@@ -58,16 +61,11 @@ LETTERS = np.isin(np.arange(256), np.frombuffer(ascii_letters.encode(), np.uint8
 class _Words:
     """Ids of single words by their hash, kept in flat arrays."""
 
-    def __init__(self, source: str):
-        # One task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(source)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, source: str, end: int):
+        tokenizer, self.end = loaded_tokenizer(source), end
+        self.encode = word_encoder(source)
+        encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         marks = [x for x in MARKS if encode(f"a{x}") == encode("a") + encode(x) and not any(x in token for token in special)]
         self.parted = np.isin(np.arange(256), [ord(x) for x in marks])
         self.exact = byte_values()
@@ -76,23 +74,22 @@ class _Words:
         self._forget()
 
     def _forget(self) -> None:
-        """Start without words. Sorted hashes, the place of each in ``bounds``, and the ids."""
-        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.bounds, self.pieces = np.zeros(1, np.int64), np.zeros(0, np.int32)
+        """Start with the end id alone. Sorted hashes, the place of each in ``bounds``, and the ids;
+        the highest hash closes the list."""
+        self.hashes, self.places = np.array([np.iinfo(np.uint64).max]), np.zeros(1, np.int64)
+        self.bounds, self.pieces = np.array([0, 1]), np.array([self.end], np.int32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Encode ``words`` with the sorted ``hashes``, none of which is known yet."""
-        made = [own.ids for own in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, made), np.int64, len(made))
-        flat = np.fromiter(chain.from_iterable(made), np.int32, int(sizes.sum()))
+        made, bounds = self.encode(words)
         at = np.searchsorted(self.hashes, hashes)
-        self.places = np.insert(self.places, at, len(self.bounds) - 1 + np.arange(len(made)))
+        self.places = np.insert(self.places, at, len(self.bounds) - 1 + np.arange(len(words)))
         self.hashes = np.insert(self.hashes, at, hashes)
-        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + np.cumsum(sizes)))
-        self.pieces = np.concatenate((self.pieces, flat))
+        self.bounds = np.concatenate((self.bounds, self.bounds[-1] + bounds[1:]))
+        self.pieces = np.concatenate((self.pieces, made))
 
-    def ids(self, data: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all rows of ``data``, each closed by ``end``, and the offsets of the rows."""
+    def ids(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all rows of ``data``, each closed by the end id, and the offsets of the rows."""
         text = data.tobytes()
         behind = np.flatnonzero(LETTERS[data[:-1]] & self.parted[data[1:]]) + 1
         starts, ends, _ = word_bounds(data, np.concatenate((offsets, behind)))
@@ -103,22 +100,27 @@ class _Words:
         hashes, first, number = np.unique(word_hashes(data, starts, ends, values), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
             self._forget()
-        fresh = np.append(self.hashes, np.uint64(0))[np.searchsorted(self.hashes, hashes)] != hashes
+        fresh = self.hashes[np.searchsorted(self.hashes, hashes)] != hashes
         words = [text[a:b].decode("utf-8") for a, b in zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist())]
         self._learn(hashes[fresh], words)
         places = self.places[np.searchsorted(self.hashes, hashes)]
-        # The end id is one more word behind the last word of every row.
-        chosen = np.insert(places[number], firsts[1:], len(self.bounds) - 1)
-        ids, reached = picked(np.append(self.pieces, np.int32(end)), np.append(self.bounds, self.bounds[-1] + 1), chosen)
+        # The end id is one more word behind the last word of every row; its place is 0.
+        ids, reached = picked(self.pieces, self.bounds, np.insert(places[number], firsts[1:], 0))
         return ids, np.concatenate(([0], reached[firsts[1:] + np.arange(len(offsets) - 1)]))
 
 
+@lru_cache(maxsize=1)
+def _known_words(source: str, end: int) -> _Words:
+    """The words that earlier tasks of the same process encoded; most texts share many of them."""
+    return _Words(source, end)
+
+
 def _encoded(docs: DataFrame, source: str, end: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(source)
+        words = _known_words(source, end)
         for batch in batches:
-            for first, last, data, offsets in text_chunks(batch, "text"):
-                ids, bounds = words.ids(data, offsets, end)
+            for first, last, data, offsets in text_chunks(batch, "text", TEXT_BYTES):
+                ids, bounds = words.ids(data, offsets)
                 lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], pa.array(np.diff(bounds)), lists], names=["doc_id", "n_tokens", "ids"])
 

@@ -171,3 +171,37 @@ def test_token_files_of_repeated_missing_and_no_documents(spark, tmp_path, token
     assert [r.start for r in rows] == np.cumsum([0] + [r.n_tokens for r in rows])[:-1].tolist()
     token_files.write_tokens(docs.limit(0), str(tmp_path / "none"), tokenizer_file)
     assert token_files.token_positions(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_words_known_from_earlier_texts_are_not_encoded_again(tokenizer_file):
+    from chatlens.llm.bpe import loaded_tokenizer
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        source = file.read()
+    known, asked = token_files._known_words(source, token_files.END), []
+    encode = known.encode
+    known.encode = lambda words: asked.extend(words) or encode(words)
+    try:
+        for text in ("morning quxzzle tea", "tea quxzzle evening"):
+            data = np.frombuffer(text.encode(), np.uint8)
+            ids, bounds = token_files._known_words(source, token_files.END).ids(data, np.array([0, len(data)]))
+            assert ids.tolist() == loaded_tokenizer(source).encode(text, add_special_tokens=False).ids + [token_files.END]
+            assert bounds.tolist() == [0, len(ids)]
+    finally:
+        known.encode = encode
+    assert asked.count("quxzzle") == asked.count("tea") == 1
+
+
+def test_the_tokenizer_gets_few_words_at_once_and_is_loaded_once(tokenizer_file, monkeypatch):
+    from chatlens.llm import bpe
+
+    with open(tokenizer_file, encoding="utf-8") as file:
+        source = file.read()
+    assert bpe.loaded_tokenizer(source) is bpe.loaded_tokenizer(source)
+    words = [f"w{k}" for k in range(25)]
+    whole = bpe.word_encoder(source)(words)
+    monkeypatch.setattr(bpe, "ENCODED", 4)
+    parts = bpe.word_encoder(source)(words)
+    assert all((a == b).all() for a, b in zip(whole, parts))
+    assert [whole[0][a:b].tolist() for a, b in zip(whole[1], whole[1][1:])] == [bpe.loaded_tokenizer(source).encode(w, add_special_tokens=False).ids for w in words]
+    assert bpe.word_encoder(source)([])[1].tolist() == [0]
