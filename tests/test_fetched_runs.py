@@ -3,12 +3,13 @@
 import json
 import os
 
+import pandas as pd
 import pytest
 
 from chatlens.operators import catalog
 from chatlens.plans.fetched import fetched_chat_report, land_fetched_chat
 from chatlens.plans.incremental import ReportStore
-from chatlens.sources.fetch import fetch_into
+from chatlens.sources.fetch import PAGES_PER_BATCH, _frames, fetch_into
 
 
 def service(log, chains, most=10**9, broken=()):
@@ -90,6 +91,15 @@ def test_a_stopped_fetch_goes_on_at_its_last_cursor(spark, tmp_path):
     assert len(asked) == 13
 
 
+def test_pages_of_many_short_chains_share_frames(tmp_path):
+    chains = {str(v): [[comment(f"c{k}")] for k in range(1 + v % 3)] for v in range(100)}
+    todo = pd.DataFrame([(v, None, 0, []) for v in [*chains, "gone"]], columns=["vod_id", "cursor", "page_no", "used"])
+    frames = list(_frames(iter([todo[:40], todo[40:]]), service(tmp_path / "log", chains), 0, 0, 2))
+    rows = [row for frame in frames for row in zip(frame["request_key"], frame["page_no"])]
+    assert rows == [(v, k) for v, pages in chains.items() for k in range(min(2, len(pages)))] + [("gone", 0)]
+    assert [len(frame) for frame in frames[:-1]] == [PAGES_PER_BATCH] * (len(rows) // PAGES_PER_BATCH)
+
+
 def test_landing_twice_adds_nothing(spark, tmp_path):
     folder, store = tables(spark, tmp_path / "t", ["11", "12"]), str(tmp_path / "store")
     chains = {"11": [[comment("c1", "one"), comment("c0", "not this")]], "12": [[comment("c1", "two"), {"_id": None}, comment("c5")]]}
