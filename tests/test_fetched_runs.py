@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from chatlens.operators import catalog
+from chatlens.plans import fetched
 from chatlens.plans.fetched import fetched_chat_report, land_fetched_chat
 from chatlens.plans.incremental import ReportStore
 from chatlens.sources.fetch import PAGES_PER_BATCH, _frames, fetch_into
@@ -110,6 +111,15 @@ def test_landing_twice_adds_nothing(spark, tmp_path):
     assert not os.path.exists(tmp_path / "log1")
 
 
+def test_landing_selects_the_new_vods_once(spark, tmp_path, monkeypatch):
+    folder, store = tables(spark, tmp_path / "t", ["11", "12"]), str(tmp_path / "store")
+    asked = []
+    monkeypatch.setattr(fetched, "fetch_into", lambda to, vods, fetch, **how: asked.append(vods) or fetch_into(to, vods, fetch, **how))
+    land_fetched_chat(spark, folder, service(tmp_path / "log", {"11": [[comment("c1")]]}), store, backoff=0)
+    assert sorted(r.vod_id for r in asked[0].collect()) == ["11", "12"]
+    assert all(store in file for file in asked[0].inputFiles())
+
+
 def test_vods_below_a_mark_that_no_run_took(spark):
     vods = [("5", 1), ("7", 1), ("9", 1), ("6", 2), ("20", 2), ("3", 1), ("30", 1)]
     watched = spark.createDataFrame([(v, "1", "t", "2026", "ann") for v, _ in vods] + [("8", "2", "t", "2026", "bob")], "id string, user_id string, title string, created_at string, login string")
