@@ -10,7 +10,7 @@ from chatlens.operators import catalog
 from chatlens.plans import fetched
 from chatlens.plans.fetched import fetched_chat_report, land_fetched_chat
 from chatlens.plans.incremental import ReportStore
-from chatlens.sources.fetch import PAGES_PER_BATCH, _frames, fetch_into
+from chatlens.sources.fetch import PAGES, PAGES_PER_BATCH, _frames, failed_vods, fetch_into, fetched_comments
 
 
 def service(log, chains, most=10**9, broken=()):
@@ -101,6 +101,34 @@ def test_pages_of_many_short_chains_share_frames(tmp_path):
     assert [len(frame) for frame in frames[:-1]] == [PAGES_PER_BATCH] * (len(rows) // PAGES_PER_BATCH)
 
 
+def plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_fetch_returns_only_the_vods_it_was_asked_for(spark, tmp_path):
+    chains = {v: [[comment(f"c{k}")] for k in range(2)] for v in ("3", "1", "20")}
+    vods, folder, log = spark.createDataFrame([(v,) for v in chains], "vod_id string"), str(tmp_path / "pages"), tmp_path / "log"
+    pages = fetch_into(folder, vods, service(log, chains), partitions=1, backoff=0)
+    assert log.read_text().splitlines() == [f"{v} {k}" for v in ("1", "20", "3") for k in range(2)]
+    assert pages.count() == 6 and "Join" not in plan(pages)
+    some = fetch_into(folder, vods.where("vod_id <> '20'"), service(log, chains), partitions=1, backoff=0)
+    assert sorted((r.request_key, r.page_no) for r in some.collect()) == [("1", 0), ("1", 1), ("3", 0), ("3", 1)]
+
+
+def test_fetched_pages_are_parsed_once_and_not_shuffled(spark, tmp_path):
+    bodies = {"1": {"comments": [comment("c1"), None, comment("c2")]}, "2": {"comments": []}, "3": {"comments": None}, "4": {"comments": [comment("c4")]}}
+    rows = [{"request_key": v, "page_no": 0, "body": json.dumps(body), "problem": "busy" if v == "4" else None} for v, body in bodies.items()]
+    spark.createDataFrame(rows, PAGES).write.parquet(str(tmp_path / "pages"))
+    pages = spark.read.schema(PAGES).parquet(str(tmp_path / "pages"))
+    failed_vods(pages).write.parquet(str(tmp_path / "failed"))
+    comments = fetched_comments(pages, spark.read.parquet(str(tmp_path / "failed")))
+    found = [("c1", "1", 0), ("c2", "1", 2)]
+    assert sorted((r._id, r.content_id, r.place) for r in comments.collect()) == found
+    assert sorted((r._id, r.content_id, r.place) for r in fetched_comments(pages).collect()) == found
+    assert plan(comments).count("from_json") == 1
+    assert "Exchange hashpartitioning" not in comments._jdf.queryExecution().executedPlan().toString()
+
+
 def test_landing_twice_adds_nothing(spark, tmp_path):
     folder, store = tables(spark, tmp_path / "t", ["11", "12"]), str(tmp_path / "store")
     chains = {"11": [[comment("c1", "one"), comment("c0", "not this")]], "12": [[comment("c1", "two"), {"_id": None}, comment("c5")]]}
